@@ -16,13 +16,15 @@ from usagecast.functions.expressions import slice_name
 from usagecast.sources.sinks import replace_table
 
 
-def write_slices(usage: DataFrame, path: str) -> None:
+def write_slices(usage: DataFrame, path: str, spread: int = 16) -> None:
     """Replace the sliced table at ``path`` with the rows of ``usage``.
 
-    The rows are clustered by namespace before the write, so each task
-    writes few partition folders.
+    Rows are clustered by namespace and a hash of the sample id before the
+    write: each task writes few partition folders, while a namespace holding
+    a large share of the rows is spread over ``spread`` tasks.
     """
-    replace_table(usage.repartition("namespace"), path, ["namespace"])
+    salt = F.pmod(F.xxhash64("sample_id"), F.lit(spread))
+    replace_table(usage.repartition("namespace", salt), path, ["namespace"])
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
