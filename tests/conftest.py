@@ -20,6 +20,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Python workers import the package from the source tree.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    session.sparkContext.environment["PYTHONPATH"] = repo
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="usagecast-ckpt-"))
     # Stored tables of each test run go to a fresh folder.
