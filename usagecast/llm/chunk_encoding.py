@@ -27,7 +27,7 @@ from usagecast.llm.tokenizer import WordEncoder, shared_encoder, tokenizer_text
 CHUNK_WORDS = 128
 HASH_WORDS = 3
 #: Bytes of chunk text a worker remembers before it starts anew.
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 12 << 20
 
 
 def cut(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words that a worker remembers before it starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
 FILE_NAME = "word_bpe_49k.json"
 
 #: Latin letters, each one code point: their lower case needs no context, and a
