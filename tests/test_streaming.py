@@ -1,6 +1,8 @@
 """Streaming jobs fed the tables in several files, stopped and restarted."""
 
+import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 
@@ -59,3 +61,19 @@ def test_stream_ingest_matches_batch(spark):
     expected = ingest.ingest_exports(spark, src)
     assert_rows_close([tuple(r) for r in got.select(*expected.columns).collect()],
                       [tuple(r) for r in expected.collect()])
+
+
+def test_files_with_old_times_in_a_table_folder_are_read(spark, tmp_path):
+    folder = tmp_path / "usage_samples.parquet"
+    for name, days in (("first", 0), ("second", 30)):
+        spark.createDataFrame([(name,)], "sample_id string").coalesce(1).write.mode("append").parquet(str(folder))
+        for file in folder.glob("part-*.parquet"):
+            if file.stat().st_mtime > time.time() - 3600 and days:
+                os.utime(file, (time.time() - days * 86400,) * 2)
+    path, pattern = jobs.table_folder(spark, str(tmp_path), "usage_samples")
+    assert path == str(folder)
+    rows = jobs.file_stream(spark, path, pattern, spark.read.parquet(path).schema)
+    seen = []
+    rows.writeStream.foreachBatch(lambda df, _: seen.extend(r.sample_id for r in df.collect())).option(
+        "checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(seen) == ["first", "second"]

@@ -136,7 +136,7 @@ def r2(y: np.ndarray, p: np.ndarray) -> float:
     """R²; a constant actual scores 1 if matched exactly, else 0."""
     sse = float(np.sum((y - p) ** 2))
     sst = float(np.sum((y - y.mean()) ** 2)) if len(y) else 0.0
-    if sst == 0:
+    if not len(y) or y.min() == y.max():
         return 1.0 if sse == 0 else 0.0
     return 1.0 - sse / sst
 

@@ -48,7 +48,9 @@ def _smape(y, p):
 def _r2(y, p):
     sse = float(np.sum((y - p) ** 2))
     sst = float(np.sum((y - y.mean()) ** 2))
-    return (1.0 if sse == 0 else 0.0) if sst == 0 else 1.0 - sse / sst
+    if y.min() == y.max():  # the rounded mean may differ from equal values
+        return 1.0 if sse == 0 else 0.0
+    return 1.0 - sse / sst
 
 
 def _r2_by_step(y, p):
@@ -217,7 +219,8 @@ def _train_namespace(pdf: pd.DataFrame) -> pd.DataFrame:
         return _empty(NAMESPACE_OUT)
     xm, xsd = inp[train].mean(axis=0), inp[train].std(axis=0)
     ym, ysd = tgt[train].mean(axis=0), tgt[train].std(axis=0)
-    xsd, ysd = np.where(xsd == 0, 1.0, xsd), np.where(ysd == 0, 1.0, ysd)
+    xsd = np.where(np.ptp(inp[train], axis=0) == 0, 1.0, xsd)
+    ysd = np.where(np.ptp(tgt[train], axis=0) == 0, 1.0, ysd)
     inp_z, tgt_z = (inp - xm) / xsd, (tgt - ym) / ysd
     xt, yt = _windows_np(inp_z, tgt_z, split, "train")
     xv, yv = _windows_np(inp_z, tgt_z, split, "val")

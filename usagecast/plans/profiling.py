@@ -3,7 +3,7 @@ the seasonal period, plus the clean-row extracts every trainer reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagecast.constants import MEMORY
@@ -30,6 +30,11 @@ SELECT query, namespace, max(result) AS max_result, min(result) AS min_result,
 FROM s GROUP BY query, namespace
 """
 
+OVERVIEW_SORTED_SQL = f"""
+WITH o AS ({OVERVIEW_STATS_SQL})
+SELECT row_number() OVER (ORDER BY namespace NULLS LAST, query NULLS LAST) AS seq, o.* FROM o
+"""
+
 NAMESPACE_VOLUME_SQL = """
 SELECT namespace, count(DISTINCT sample_id) AS total_count
 FROM usage_samples WHERE namespace IS NOT NULL GROUP BY namespace
@@ -130,6 +135,21 @@ def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                               common.store_path(spark, data_dir, "overview"))
 
 
+def overview_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored overview numbered by namespace, then metric, nulls last.
+
+    Rows are numbered inside each namespace and shifted by the rows of the
+    namespaces before it, so only one row per namespace is ordered globally.
+    """
+    stored = overview_stats(spark, data_dir)
+    before = stored.groupBy("namespace").agg(F.count("*").alias("n")).select(
+        F.col("namespace").alias("of"),
+        (F.sum("n").over(Window.orderBy(F.asc_nulls_last("namespace"))) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("namespace").orderBy(F.asc_nulls_last("query")))
+    return (stored.withColumn("place", place).join(before, F.col("namespace").eqNullSafe(F.col("of")))
+            .select((F.col("before") + F.col("place")).alias("seq"), *stored.columns))
+
+
 def namespace_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per named namespace over every metric."""
     return common.volume(spark, data_dir)

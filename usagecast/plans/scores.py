@@ -265,8 +265,8 @@ def r2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def r2_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² per forecast step averaged over steps, for the network runs."""
-    nets = [m for m in SCORE_MODELS if m != "gbt"]
-    return scoring.r2_by_horizon(_test_pairs(spark, data_dir, models=nets), RUN_SERIES)
+    nets = _runs(spark, data_dir).where("model <> 'gbt'").select("run_id")
+    return scoring.r2_by_horizon(_test_pairs(spark, data_dir).join(nets, "run_id", "left_semi"), RUN_SERIES)
 
 
 def mae_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from usagecast.streaming import jobs
 
 def streaming_overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview statistics maintained over the telemetry stream."""
-    folder, pattern = jobs.table_folder(data_dir, "usage_samples")
+    folder, pattern = jobs.table_folder(spark, data_dir, "usage_samples")
     out = common.store_path(spark, data_dir, "stream/overview")
     jobs.stream_overview(spark, folder, pattern, out,
                          common.store_path(spark, data_dir, "stream/_checkpoints/overview"))
@@ -20,7 +20,7 @@ def streaming_overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute bucket means per series maintained over the telemetry stream."""
-    folder, pattern = jobs.table_folder(data_dir, "usage_samples")
+    folder, pattern = jobs.table_folder(spark, data_dir, "usage_samples")
     out = common.store_path(spark, data_dir, "stream/resample_mean")
     jobs.stream_resample(spark, folder, pattern, out,
                          common.store_path(spark, data_dir, "stream/_checkpoints/resample_mean"))
@@ -29,7 +29,7 @@ def streaming_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files ingested as they land; returns the loaded fact rows."""
-    folder, pattern = jobs.table_folder(data_dir, "export_files")
+    folder, pattern = jobs.table_folder(spark, data_dir, "export_files")
     root = common.store_path(spark, data_dir, "stream/landing")
     jobs.stream_exports(spark, folder, pattern, root,
                         common.store_path(spark, data_dir, "stream/_checkpoints/exports"))

@@ -64,5 +64,6 @@ def dataset_store(spark: SparkSession, data_dir: str) -> str:
     carries the input folder's base name and a short digest of its full path.
     """
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    full = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
     return f"{store_root(spark)}/{base}-{digest}"

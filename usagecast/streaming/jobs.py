@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +23,13 @@ EXPORT_FILE_SCHEMA = T.StructType([
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """Files of ``folder`` whose names match ``pattern`` as a stream, oldest first."""
+    """Files of ``folder`` whose names match ``pattern`` as a stream, oldest first.
+
+    A file is read however old its modification time is: backfills often keep
+    the times of their source.
+    """
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false").option("maxFileAge", "36500d"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
@@ -135,13 +137,15 @@ def stream_exports(spark: SparkSession, folder: str, pattern: str, root: str,
     _run(query)
 
 
-def table_folder(data_dir: str, table: str) -> tuple[str, str]:
+def table_folder(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """Folder and file pattern of a table stored as ``<data_dir>/<table>.parquet``.
 
     A table stored as a folder of files is streamed file by file; a single
     file is streamed as one batch.
     """
-    path = os.path.join(data_dir, f"{table}.parquet")
-    if os.path.isdir(path):
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
         return path, "*.parquet"
     return data_dir, f"{table}.parquet"
