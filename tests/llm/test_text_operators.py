@@ -78,8 +78,9 @@ def test_encoding_equals_the_library(odd, empty):
 def test_latin_letters_encode_like_the_library():
     encoder = chunk_encoding.shared_encoder(tokenizer_text())
     words = [f"{a}{chr(c)}{b}" for c in range(0x21, 0x250) if chr(c).strip() for a, b in (("", ""), ("x", "Y"), ("", ","))]
-    encoder.learn(" ".join(words).encode())
-    assert [encoder.encode(w.encode()) for w in words] == encoder.library_ids(words)
+    # Made-up words: punctuation behind letters, contractions, a special token inside a word.
+    words += ["Wort,***", "a'", "it's", "x<|endoftext|>", "ΑΣ", "a-b", "12a.", "\u0085", "q\u0338"]
+    assert encoder.encode([w.encode() for w in words]) == encoder.library_ids(words)
 
 
 def test_token_files_round_trip(spark, odd):

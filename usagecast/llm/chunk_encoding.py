@@ -63,15 +63,13 @@ class ChunkEncoder:
             self._chunks.clear()
             self._joins.clear()
             self._size = 0
-        new = {c for chunks in texts for c in chunks}.difference(self._chunks)
-        joins = {_join(a, b) for chunks in texts for a, b in zip(chunks, chunks[1:])}
-        self.encoder.learn(b" ".join([*new, *joins]))
-        for chunk in new:
-            self._chunks[chunk] = ids = self.encoder.encode(chunk)
-            self._size += len(chunk) + len(ids)
-        joins = list(joins.difference(self._joins))
+        new = list({c for chunks in texts for c in chunks}.difference(self._chunks))
+        joins = list({_join(a, b) for chunks in texts for a, b in zip(chunks, chunks[1:])}.difference(self._joins))
+        ids = self.encoder.encode(new + joins)
+        self._chunks.update(zip(new, ids))
+        self._size += sum(map(len, new)) + sum(map(len, ids[:len(new)]))
         together = self.encoder.library_ids([j.decode("utf-8") for j in joins])
-        self._joins.update((j, ids == self.encoder.encode(j)) for j, ids in zip(joins, together))
+        self._joins.update((j, a == b) for j, a, b in zip(joins, together, ids[len(new):]))
         return [self._repaired(chunks) for chunks in texts]
 
     def _repaired(self, chunks: list[bytes]) -> bytes:

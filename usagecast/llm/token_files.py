@@ -24,6 +24,8 @@ from usagecast.llm.tokenizer import shared_encoder, tokenizer_text
 #: Ids after which a block is closed; a longer document forms its own block.
 BLOCK_IDS = 1 << 20
 END_ID = 2
+#: Distinct words that a worker remembers; it holds little else.
+CACHE_WORDS = 300_000
 _RAW = "segment int, block int, n_ids long, doc_ids array<long>, lengths array<long>, {} binary"
 
 
@@ -33,7 +35,7 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     schema = _RAW.format("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, segment = shared_encoder(shared.value), TaskContext.get().partitionId()
+        encoder, segment = shared_encoder(shared.value, CACHE_WORDS), TaskContext.get().partitionId()
         end, block = np.array([end_id], "<u4").tobytes(), 0
         docs_in, ids_in, size = [], [], 0
 
@@ -46,9 +48,9 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
         for part, texts in tx.slices(batches):
             data, edge = texts.data.tobytes(), texts.offsets.tolist()
-            encoder.learn(b" ".join(data[a:b] for a, b in zip(edge, edge[1:])))
-            for doc, a, b in zip(part.column("doc_id").to_pylist(), edge, edge[1:]):
-                ids = encoder.encode(data[a:b]) + end
+            encoded = encoder.encode([data[a:b] for a, b in zip(edge, edge[1:])])
+            for doc, ids in zip(part.column("doc_id").to_pylist(), encoded):
+                ids += end
                 if size and size + len(ids) > 4 * BLOCK_IDS:
                     yield row()
                     docs_in, ids_in, size, block = [], [], 0, block + 1

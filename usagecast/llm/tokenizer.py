@@ -14,15 +14,18 @@ import re
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Distinct words that a worker remembers before it starts anew.
+#: Distinct words that a worker remembers before it starts anew, unless told otherwise.
 CACHE_WORDS = 150_000
 FILE_NAME = "word_bpe_49k.json"
 
-#: Latin letters, each one code point: their lower case needs no context, and a
-#: run of them is one piece of the tokenizer's split.
-_LATIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u0148\u014A-\u017E]+)([.,]?)")
+#: A word per line: Latin letters and the ASCII punctuation behind them, or anything else.
+#: The letters are one code point each, so their lower case needs no context, and a run
+#: of them is one piece of the tokenizer's split, as is the run of punctuation.
+_WORD = re.compile("^(?:([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u0148\u014A-\u017E]+)([!-/:-@\\[-`{-~]*)|(.+))$", re.MULTILINE)
+#: Words joined into one text for the tokenizers library.
+JOINED_WORDS = 1_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -47,59 +50,71 @@ def tokenizer_text(folder: str | None = None) -> str:
 class WordEncoder:
     """Exact encoding and decoding of whole texts through a word cache."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, cache_words: int = CACHE_WORDS):
+        self.cache_words = cache_words
         self.library = Tokenizer.from_str(text)
         self.library.no_truncation()
         self.library.no_padding()
         self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
+        self._last = np.array([t.endswith("</w>") for t in self.tokens])
         self._bare = Tokenizer(self.library.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self._words: dict[bytes, bytes] = {}
 
-    def library_ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+    def library_ids(self, texts: list[str]) -> list[bytes]:
         """Ids from the library itself, as little-endian unsigned 32-bit integers."""
-        found = (tokenizer or self.library).encode_batch_fast(texts, add_special_tokens=False)
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text whose words were learnt, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def learn(self, text: bytes) -> None:
-        """Encode the words of a text that are not known yet.
+    def _stem_ids(self, stems: list[str]) -> list[bytes]:
+        """Ids of words that are one piece each: many at once, told apart by the ids that end a word."""
+        pieces = [s if s.isascii() else s.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS) for s in stems]
+        texts = [" ".join(pieces[i:i + JOINED_WORDS]) for i in range(0, len(pieces), JOINED_WORDS)]
+        out: list[bytes] = []
+        for found in self._bare.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
+            data, edge = ids.tobytes(), [0, *(4 * np.flatnonzero(self._last[ids]) + 4).tolist()]
+            out.extend(data[a:b] for a, b in zip(edge, edge[1:]))
+        return out
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of UTF-8 texts, as little-endian unsigned 32-bit integers."""
+        split = [text.split() for text in texts]
+        self._learn(set().union(*split))
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode the words that are not known yet.
 
         A word of Latin letters is one piece that the model splits directly,
-        apart from a full stop or comma behind it, and its case is ignored, so
-        one stem serves many words. Any other word takes the library's full path.
+        apart from punctuation behind it, and its case is ignored, so one stem
+        serves many words. Any other word takes the library's full path.
         """
         known = self._words
-        if len(known) > CACHE_WORDS:
+        if len(known) > self.cache_words:
             known.clear()
-        missing = list(set(text.split()).difference(known))
-        plain, other = {}, []
-        for word in missing:
-            found = _LATIN.fullmatch(word.decode("utf-8"))
-            if found:
-                plain[word] = (found[1].lower(), found[2])
-            else:
-                other.append(word)
-        known.update(zip(other, self.library_ids([w.decode("utf-8") for w in other])))
-        stems = list({stem for stem, _ in plain.values()})
-        pieces = [s if s.isascii() else s.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS) for s in stems]
-        ids = dict(zip(stems, self.library_ids(pieces, self._bare)))
-        marks = dict(zip(["", ".", ","], self.library_ids(["", ".", ","])))
-        known.update((word, ids[stem] + marks[mark]) for word, (stem, mark) in plain.items())
+        missing = list(words.difference(known))
+        found = _WORD.findall(b"\n".join(missing).decode("utf-8"))
+        stems = list({stem.lower() for stem, _, _ in found if stem})
+        marks = list({mark for _, mark, _ in found})
+        others = [other for _, _, other in found if other]
+        stem_ids, mark_ids = dict(zip(stems, self._stem_ids(stems))), dict(zip(marks, self.library_ids(marks)))
+        other_ids = iter(self.library_ids(others))
+        known.update((word, stem_ids[stem.lower()] + mark_ids[mark] if stem else next(other_ids))
+                     for word, (stem, mark, _) in zip(missing, found, strict=True))
 
     def decode(self, ids: bytes) -> str:
         """The library's decoding: token texts joined by spaces, special tokens included."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
-def shared_encoder(text: str) -> WordEncoder:
-    """One encoder per worker process and tokenizer file."""
-    if text not in _encoders:
+def shared_encoder(text: str, cache_words: int = CACHE_WORDS) -> WordEncoder:
+    """One encoder per worker process, tokenizer file and cache size."""
+    key = text, cache_words
+    if key not in _encoders:
         _encoders.clear()
-        _encoders[text] = WordEncoder(text)
-    return _encoders[text]
+        _encoders[key] = WordEncoder(text, cache_words)
+    return _encoders[key]
