@@ -57,7 +57,7 @@ def test_stream_ingest_matches_batch(spark):
     for i, r in enumerate(rest, start=len(first)):
         pq.write_table(table.slice(r, 1), f"{landing}/f{i:02d}.parquet")
     jobs.stream_exports(spark, landing, "*.parquet", f"{work}/root", f"{work}/ckpt", max_files=3)
-    got = spark.read.parquet(f"{work}/root/usage_samples").drop("export_name", "line_no")
+    got = ingest.landed_rows(spark, f"{work}/root/usage_samples").drop("export_name", "line_no")
     expected = ingest.ingest_exports(spark, src)
     assert_rows_close([tuple(r) for r in got.select(*expected.columns).collect()],
                       [tuple(r) for r in expected.collect()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagecast.plans import common
+from usagecast.plans import common, ingest
 from usagecast.sources.exports import FACT_COLUMNS
 from usagecast.streaming import jobs
 
@@ -33,4 +33,4 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = common.store_path(spark, data_dir, "stream/landing")
     jobs.stream_exports(spark, folder, pattern, root,
                         common.store_path(spark, data_dir, "stream/_checkpoints/exports"))
-    return spark.read.parquet(f"{root}/usage_samples").select(*FACT_COLUMNS)
+    return ingest.landed_rows(spark, f"{root}/usage_samples").select(*FACT_COLUMNS)

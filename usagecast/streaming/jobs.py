@@ -109,7 +109,7 @@ def _ingest_ready(batch: DataFrame, root: str, files_per_export: int) -> None:
     spark = batch.sparkSession
     pending_path, done_path = f"{root}/pending_files", f"{root}/loaded_exports"
     batch.write.mode("append").partitionBy("export_name").parquet(pending_path)
-    pending = spark.read.parquet(pending_path).dropDuplicates(["file_id"])
+    pending = spark.read.parquet(pending_path)
     complete = (pending.groupBy("export_name")
                 .agg(F.count_distinct("file_no").alias("_files"))
                 .where(F.col("_files") >= files_per_export).select("export_name"))
@@ -118,7 +118,8 @@ def _ingest_ready(batch: DataFrame, root: str, files_per_export: int) -> None:
     ready = complete.checkpoint()
     if ready.isEmpty():
         return
-    files = pending.join(F.broadcast(ready), "export_name", "left_semi")
+    # A batch completes few exports; only their files are read again.
+    files = pending.join(F.broadcast(ready), "export_name", "left_semi").dropDuplicates(["file_id"])
     from usagecast.plans.ingest import load_exports
     load_exports(files, f"{root}/usage_samples", f"{root}/quarantine")
     ready.write.mode("append").parquet(done_path)
