@@ -24,7 +24,7 @@ from usagecast.operators import grid, scaling, scoring
 from usagecast.plans import common
 from usagecast.plans.series import multivariate_rows, WIDE
 from usagecast.sources.model_store import load_models, save_models
-from usagecast.sources.sinks import replace_partitions
+from usagecast.sources.sinks import path_exists, replace_partitions
 
 SERIES_UNITS, SERIES_EPOCHS = (16, 8), 3
 MULTI_UNITS, MULTI_EPOCHS = (16, 16), 3
@@ -114,20 +114,21 @@ def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One LSTM per top-20 series: fit, score on test windows, store the model,
     scalers, scores (with summary rows) and validation history; report series
     too short to score; skip series already trained."""
-    store = common.store_path(spark, data_dir, "series_models")
+    store = common.store_path(spark, data_dir, "trained_series")
     windows = series_windows(spark, data_dir)
-    try:
-        done = spark.read.parquet(store).select(*KEYS)
-        windows = windows.join(done, KEYS, "left_anti")
-    except Exception:  # no stored models yet
-        pass
+    if path_exists(spark, store):
+        windows = windows.join(spark.read.parquet(store).select(*KEYS), KEYS, "left_anti")
     fitted = windows.groupBy(*KEYS).applyInPandas(_train_series, SERIES_OUT)
-    replace_partitions(fitted, store, ["namespace"])
+    # One partition per series: training a new metric leaves the namespace's other models alone.
+    replace_partitions(fitted, store, KEYS)
     stored = spark.read.parquet(store)
     save_models(stored.select(F.lit("series_lstm").alias("family"), *KEYS,
                               F.lit(json.dumps({"units": list(SERIES_UNITS)})).alias("params"),
                               "state"), common.store_path(spark, data_dir, "models"))
     common.write_table(_history_rows(stored, KEYS), common.store_path(spark, data_dir, "series_history"))
+    # Series that have left the top keep their models but are no longer reported.
+    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
+    stored = stored.join(F.broadcast(top), "namespace", "left_semi")
     scores = stored.select(F.lit("series_lstm").alias("model"), *KEYS,
                            F.col("smape").alias("mape"), "r2", F.col("mae_scaled").alias("mae"))
     common.write_table(scoring.scores_cube(scores), common.store_path(spark, data_dir, "series_score_file"))
@@ -186,7 +187,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every stored series model and re-forecast its test windows; the
     sums of forecasts must equal those taken right after training."""
     train_series_models(spark, data_dir)
-    stored = spark.read.parquet(common.store_path(spark, data_dir, "series_models"))
+    stored = spark.read.parquet(common.store_path(spark, data_dir, "trained_series"))
     models = load_models(spark, common.store_path(spark, data_dir, "models"), "series_lstm")
     joined = (series_windows(spark, data_dir).where(F.col("split") == "test")
               .join(models.select(*KEYS, "state"), KEYS)

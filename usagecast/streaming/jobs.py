@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from usagecast.functions.expressions import bucket_index, bucket_start, nan_to_null
 from usagecast.operators import profile
 from usagecast.sources import exports
-from usagecast.sources.sinks import replace_partitions, replace_table
+from usagecast.sources.sinks import path_exists, replace_partitions, replace_table
 from usagecast.sources.tables import clean_condition
 
 USAGE_SCHEMA = exports.FACT_SCHEMA
@@ -35,13 +35,6 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,7 +64,7 @@ def _upsert_buckets(batch: DataFrame, path: str) -> None:
     """Merge revised buckets into the stored grid, rewriting only the days touched."""
     spark = batch.sparkSession
     batch = batch.withColumn("day", F.to_date("ts"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         days = batch.select("day").distinct()
         old = (spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
                .join(batch.select("namespace", "query", "ts"), ["namespace", "query", "ts"],
@@ -113,7 +106,7 @@ def _ingest_ready(batch: DataFrame, root: str, files_per_export: int) -> None:
     complete = (pending.groupBy("export_name")
                 .agg(F.count_distinct("file_no").alias("_files"))
                 .where(F.col("_files") >= files_per_export).select("export_name"))
-    if _exists(spark, done_path):
+    if path_exists(spark, done_path):
         complete = complete.join(spark.read.parquet(done_path), "export_name", "left_anti")
     ready = complete.checkpoint()
     if ready.isEmpty():
