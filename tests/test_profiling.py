@@ -7,6 +7,7 @@ from usagecast.plans import profiling as P
 CASES = [
     (P.overview_stats, P.OVERVIEW_STATS_SQL),
     (P.overview_sorted, P.OVERVIEW_SORTED_SQL),
+    (P.audit_usage_samples, P.AUDIT_USAGE_SAMPLES_SQL),
     (P.namespace_volume, P.NAMESPACE_VOLUME_SQL),
     (P.top_by_volume, P.TOP_BY_VOLUME_SQL),
     (P.top_by_volume_report, P.TOP_BY_VOLUME_REPORT_SQL),

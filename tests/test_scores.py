@@ -6,6 +6,7 @@ from usagecast.plans import scores as S
 
 CASES = [
     (S.smape_scores, S.SMAPE_SCORES_SQL),
+    (S.select_best_models, S.SELECT_BEST_MODELS_SQL),
     (S.mape_scores, S.MAPE_SCORES_SQL),
     (S.r2_scores, S.R2_SCORES_SQL),
     (S.r2_by_horizon, S.R2_BY_HORIZON_SQL),

@@ -9,6 +9,9 @@ no global window is ever formed.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,3 +115,23 @@ def profile_overview(volume: DataFrame, overview: DataFrame, daily_mean: DataFra
             .select("namespace", "total_count", "memory_mean", "memory_stddev",
                     F.coalesce("november_days", F.lit(0)).cast("long").alias("november_days"),
                     "mean_daily_samples", "period"))
+
+
+def sample_outcomes(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """``namespace, outcome, samples``: the first reason that keeps a sample
+    from the models, or ``usable``.
+
+    A query is misspelt when dropping outer spaces and upper-casing a-z makes
+    it one of ``metrics``; letters outside ASCII are left as they are.
+    """
+    upper = F.translate(F.trim("query"), string.ascii_lowercase, string.ascii_uppercase)
+    modelled = F.col("query").isin(list(metrics))
+    outcome = (F.when(F.col("namespace").isNull(), "no_namespace")
+               .when(F.col("query").isNull(), "no_query")
+               .when(~modelled & upper.isin(list(metrics)), "misspelt_query")
+               .when(~modelled, "other_query")
+               .when(F.col("sampled_at").isNull(), "no_time")
+               .when(F.col("result").isNull() | F.isnan("result"), "no_result")
+               .otherwise("usable"))
+    return (samples.groupBy("namespace", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("samples")))

@@ -142,3 +142,15 @@ def model_leaderboard(detail: DataFrame) -> DataFrame:
     overall = detail.groupBy("model").agg(
         F.lit(ALL).alias("query"), F.count_distinct("namespace").alias("n"), *_means())
     return per_metric.unionByName(overall)
+
+
+def best_runs(scored: DataFrame, keys: Sequence[str] = ("namespace", "query")) -> DataFrame:
+    """The row with the lowest ``smape`` per series, with the number of
+    ``candidates``; ties go to the latest ``started_at``, then ``run_id``.
+
+    An aggregate, so runs are compared before the shuffle as well as after.
+    """
+    rank = F.struct((-F.col("smape")).alias("merit"), "started_at", "run_id")
+    row = F.struct(*[c for c in scored.columns if c not in keys])
+    return (scored.groupBy(*keys).agg(F.max_by(row, rank).alias("_best"), F.count(F.lit(1)).alias("candidates"))
+            .select(*keys, "_best.*", "candidates"))

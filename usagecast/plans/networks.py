@@ -202,10 +202,10 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _windows_np(inp, tgt, split, label):
     rows = np.nonzero(split == label)[0]
     m = len(rows)
-    if m < 19:
+    if m < 18:
         return np.zeros((0, 12, 3)), np.zeros((0, 6, 3))
-    xs = np.stack([inp[rows[j:j + 12]] for j in range(m - 18)])
-    ys = np.stack([tgt[rows[j + 13:j + 19]] for j in range(m - 18)])
+    xs = np.stack([inp[rows[j:j + 12]] for j in range(m - 17)])
+    ys = np.stack([tgt[rows[j + 12:j + 18]] for j in range(m - 17)])
     return xs, ys
 
 

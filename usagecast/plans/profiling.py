@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagecast.constants import MEMORY
+from usagecast.constants import MEMORY, MODELLED_METRICS
 from usagecast.operators import profile
 from usagecast.operators.sequence import sequence_rows
 from usagecast.plans import common
+from usagecast.sources.tables import one_per_sample, usage_samples
 
 CLEAN_ROWS_SQL = """
 SELECT DISTINCT ON (sample_id) sample_id, namespace, query, sampled_at, result
@@ -40,6 +41,22 @@ SELECT namespace, count(DISTINCT sample_id) AS total_count
 FROM usage_samples WHERE namespace IS NOT NULL GROUP BY namespace
 """
 
+AUDIT_USAGE_SAMPLES_SQL = """
+WITH modelled AS (SELECT unnest(['NAMESPACE_MEMORY_USAGE', 'NAMESPACE_CPU_USAGE', 'NAMESPACE_DISK_PERCENT']) AS metric),
+s AS (SELECT DISTINCT ON (sample_id) namespace, query, sampled_at, result FROM usage_samples)
+SELECT namespace,
+       CASE WHEN namespace IS NULL THEN 'no_namespace'
+            WHEN query IS NULL THEN 'no_query'
+            WHEN query IN (FROM modelled) THEN
+              CASE WHEN sampled_at IS NULL THEN 'no_time'
+                   WHEN result IS NULL OR isnan(result) THEN 'no_result' ELSE 'usable' END
+            WHEN translate(trim(query, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+                 IN (FROM modelled) THEN 'misspelt_query'
+            ELSE 'other_query' END AS outcome,
+       count(*) AS samples
+FROM s GROUP BY ALL
+"""
+
 _RANKED_VOLUME = """
 WITH v AS (SELECT namespace, count(DISTINCT sample_id) AS total_count
            FROM usage_samples WHERE namespace IS NOT NULL GROUP BY namespace),
@@ -155,6 +172,13 @@ def namespace_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.volume(spark, data_dir)
 
 
+def audit_usage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every sample: usable by the models, or the first reason
+    why not, counted per namespace (unnamed samples included)."""
+    usage = usage_samples(spark, data_dir).select("sample_id", "namespace", "query", "sampled_at", "result")
+    return profile.sample_outcomes(one_per_sample(usage), MODELLED_METRICS)
+
+
 def top_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest namespaces, the set the training jobs model."""
     return common.top_namespaces(spark, data_dir, 1, 20)

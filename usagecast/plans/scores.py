@@ -39,6 +39,17 @@ SELECT run_id, namespace, query, count(*) AS n,
 FROM pairs WHERE split = 'test' GROUP BY ALL
 """
 
+SELECT_BEST_MODELS_SQL = _PAIRS + """
+, c AS (SELECT namespace, query, run_id, model, count(*) AS points,
+               100 * avg(abs(actual - predicted) / greatest((abs(actual) + abs(predicted)) / 2, 1e-6)) AS smape
+        FROM pairs WHERE split = 'test' AND step = 1 AND status = 'ok' GROUP BY ALL),
+r AS (SELECT c.*, count(*) OVER (PARTITION BY namespace, query) AS candidates,
+             row_number() OVER (PARTITION BY namespace, query
+                                ORDER BY smape, started_at DESC, run_id DESC) AS place
+      FROM c JOIN (SELECT run_id, started_at FROM model_runs) USING (run_id))
+SELECT namespace, query, run_id, model, smape, points, candidates FROM r WHERE place = 1
+"""
+
 MAPE_SCORES_SQL = _PAIRS + """
 SELECT run_id, namespace, query,
        avg(abs(actual - predicted) / greatest(abs(actual), 2.220446049250313e-16)) AS mape
@@ -310,6 +321,19 @@ def score_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
                          "mape")
 
 
+def select_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successful run with the lowest first-step test error per series.
+
+    The first step is the one that every model family forecasts. Of equally
+    good runs the latest started wins, then the highest run id.
+    """
+    first = scoring.usable_pairs(_points(spark, data_dir).where("split = 'test' AND step = 1"))
+    runs = _runs(spark, data_dir).where("status = 'ok'").select("run_id", "model", "started_at")
+    scored = first.groupBy(*RUN_SERIES).agg(F.count(F.lit(1)).alias("points"), scoring.smape_agg().alias("smape"))
+    return scoring.best_runs(scored.join(runs, "run_id")).select(
+        "namespace", "query", "run_id", "model", "smape", "points", "candidates")
+
+
 def feature_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation MSE per run and output metric in standardised units."""
     pairs = scoring.usable_pairs(_points(spark, data_dir).where(F.col("split") == "val"))

@@ -200,8 +200,8 @@ t AS (SELECT *, CASE WHEN i < floor(n * 0.7::DOUBLE) THEN 'train'
 w AS (SELECT namespace, split,
         list(inp) OVER v AS xs, list(tgt) OVER v AS ys,
         lead(ts, 11) OVER (PARTITION BY namespace, split ORDER BY ts) AS origin_ts
-      FROM t WINDOW v AS (PARTITION BY namespace, split ORDER BY ts ROWS BETWEEN CURRENT ROW AND 18 FOLLOWING))
-SELECT namespace, split, origin_ts, xs[1:12] AS x, ys[14:19] AS y FROM w WHERE len(xs) = 19
+      FROM t WINDOW v AS (PARTITION BY namespace, split ORDER BY ts ROWS BETWEEN CURRENT ROW AND 17 FOLLOWING))
+SELECT namespace, split, origin_ts, xs[1:12] AS x, ys[13:18] AS y FROM w WHERE len(xs) = 18
 """
 
 
@@ -324,10 +324,9 @@ def multivariate_rows(wide: DataFrame) -> DataFrame:
 
 def split_windows_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-metric samples windowed inside each split of each namespace:
-    inputs of rows j..j+11, targets of rows j+13..j+18."""
+    inputs of rows j..j+11, targets of rows j+12..j+17."""
     rows = multivariate_rows(_wide_filled(spark, data_dir))
-    return grid.windows(rows, ["namespace", "split"], "bucket", "inp", "tgt",
-                        y_offset=13, origin_offset=11).select(
+    return grid.windows(rows, ["namespace", "split"], "bucket", "inp", "tgt").select(
         "namespace", "split", "origin_ts", "x", "y")
 
 
