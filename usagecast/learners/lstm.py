@@ -57,6 +57,11 @@ def init_params(cfg: Config) -> dict:
     return params
 
 
+def batch_size(samples: int, steps: int = 256, least: int = 32) -> int:
+    """Mini-batch size that gives an epoch at most ``steps`` steps."""
+    return max(least, -(-samples // steps))
+
+
 def _forward(params, cfg, x, ids=None):
     caches = []
     seq = x

@@ -17,10 +17,12 @@ without any single-partition window:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagecast.constants import TRAIN_FRACTION, UNKNOWN_LABEL, VAL_FRACTION
+from usagecast.constants import HORIZON, INPUT_WIDTH, TRAIN_FRACTION, UNKNOWN_LABEL, VAL_FRACTION
 from usagecast.functions.expressions import split_label
 from usagecast.operators.scaling import unit_scale
 
@@ -94,28 +96,33 @@ def pooled_split(interleaved: DataFrame, train_fraction: float = TRAIN_FRACTION,
             .drop("_N"))
 
 
+def position_stats(samples: DataFrame, keys: Sequence[str] = (), input_width: int = INPUT_WIDTH,
+                   horizon: int = HORIZON) -> DataFrame:
+    """Mean and population stddev of each input and target position per
+    ``keys``, as arrays ``x_mean, x_scale, y_mean, y_scale``.
+
+    All positions are aggregates of one pass; no array is exploded.
+    """
+    def arrays(part: str, width: int) -> list[Column]:
+        return [F.array(*[F.avg(F.col(part)[i]) for i in range(width)]).alias(f"{part}_mean"),
+                F.array(*[unit_scale(F.stddev_pop(F.col(part)[i])) for i in range(width)]).alias(f"{part}_scale")]
+    return samples.groupBy(*keys).agg(*arrays("x", input_width), *arrays("y", horizon))
+
+
 def positional_scale(train: DataFrame) -> DataFrame:
     """Mean and population stddev of each input (``x``) and target (``y``)
     position over the training samples: ``part, position, mean, scale``."""
-    xs = train.select(F.lit("x").alias("part"), F.posexplode("x").alias("position", "v"))
-    ys = train.select(F.lit("y").alias("part"), F.posexplode("y").alias("position", "v"))
-    return (xs.unionByName(ys).groupBy("part", F.col("position").cast("int").alias("position"))
-            .agg(F.avg("v").alias("mean"), unit_scale(F.stddev_pop("v")).alias("scale")))
-
-
-def apply_positional_scale(samples: DataFrame, scaler: DataFrame) -> DataFrame:
-    """Scale ``x`` and ``y`` element-wise with a positional scaler; adds the
-    scaler arrays ``x_mean, x_scale, y_mean, y_scale`` and ``x_z, y_z``."""
-    def arrays(part: str) -> DataFrame:
-        rows = scaler.where(F.col("part") == part)
-        ordered = F.array_sort(F.collect_list(F.struct("position", "mean", "scale")))
-        return rows.agg(ordered.alias("_s")).select(
-            F.col("_s.mean").alias(f"{part}_mean"), F.col("_s.scale").alias(f"{part}_scale"))
-    # The scaler has 18 rows, a bound fixed by the window shape.
-    out = samples.crossJoin(F.broadcast(arrays("x"))).crossJoin(F.broadcast(arrays("y")))
+    stats = position_stats(train)
+    def rows(part: str) -> DataFrame:
+        pairs = F.posexplode(F.arrays_zip(F.col(f"{part}_mean").alias("mean"), F.col(f"{part}_scale").alias("scale")))
+        return stats.select(F.lit(part).alias("part"), pairs.alias("position", "s")).select("part", "position", "s.*")
+    return rows("x").unionByName(rows("y")).where("mean is not null")
+
+
+def apply_positional_scale(samples: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the ``position_stats`` of ``keys`` and add the scaled arrays ``x_z`` and ``y_z``."""
+    out = samples.join(stats, list(keys))
     for part in ("x", "y"):
-        out = out.withColumn(
-            f"{part}_z",
-            F.zip_with(F.arrays_zip(F.col(part), F.col(f"{part}_mean")), F.col(f"{part}_scale"),
-                       lambda mv, s: (mv[part] - mv[f"{part}_mean"]) / s))
+        centred = F.zip_with(part, f"{part}_mean", lambda v, m: v - m)
+        out = out.withColumn(f"{part}_z", F.zip_with(centred, f"{part}_scale", lambda v, s: v / s))
     return out

@@ -15,19 +15,20 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagecast.constants import MODELLED_METRICS, WIDE_COLUMNS
+from usagecast.constants import INPUT_WIDTH, MODELLED_METRICS, WIDE_COLUMNS
 from usagecast.learners import lstm
 from usagecast.operators import grid, scaling, scoring
 from usagecast.plans import common
-from usagecast.plans.series import multivariate_rows, WIDE
+from usagecast.plans.series import WIDE, _pivot, multivariate_rows
 from usagecast.sources.model_store import load_models, save_models
 from usagecast.sources.sinks import path_exists, replace_partitions
 
-SERIES_UNITS, SERIES_EPOCHS = (16, 8), 3
-MULTI_UNITS, MULTI_EPOCHS = (16, 16), 3
+# Layer sizes, and the epochs after which a fit ends if it has not stopped by itself.
+SERIES_UNITS, SERIES_EPOCHS = (16, 8), 50
+MULTI_UNITS, MULTI_EPOCHS = (16, 16), 100
 KEYS = ["namespace", "query"]
 SCALER_COLS = ["x_mean", "x_scale", "y_mean", "y_scale"]
 
@@ -86,7 +87,7 @@ def _train_series(pdf: pd.DataFrame) -> pd.DataFrame:
     xv, yv = _arrays(parts["val"])
     xs, ys = _arrays(parts["test"])
     cfg = lstm.Config(n_features=1, n_outputs=6, units=SERIES_UNITS, epochs=SERIES_EPOCHS,
-                      seed=_seed(ns, q))
+                      batch=lstm.batch_size(len(xt)), seed=_seed(ns, q))
     params, history = lstm.fit(cfg, xt, yt, xv, yv)
     pz = lstm.predict(params, cfg, xs)
     mean, scale = float(pdf["y_mean"].iloc[0]), float(pdf["y_scale"].iloc[0])
@@ -140,8 +141,10 @@ def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stored models
 
-def _forecast_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    params, cfg, body = lstm.loads(pdf["state"].iloc[0])
+def _forecast_series(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    if len(pdf) == 0 or len(model) == 0:
+        return _empty(FORECAST_OUT)
+    params, cfg, body = lstm.loads(model["state"].iloc[0])
     sc = body["scaler"]
     pdf = pdf.sort_values("origin_ts")
     x = (np.stack(pdf["x"].to_numpy()).astype(float) - sc["x_mean"]) / sc["x_scale"]
@@ -155,20 +158,50 @@ def _forecast_series(pdf: pd.DataFrame) -> pd.DataFrame:
                          "predicted": p.ravel()})
 
 
+FORECAST_OUT = ("namespace string, query string, origin_ts timestamp_ntz, step int, "
+                "actual double, predicted double")
+
+
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every complete window of each modelled series with its stored
     model and scalers: predicted and actual value per step, original units."""
     train_series_models(spark, data_dir)
     models = load_models(spark, common.store_path(spark, data_dir, "models"), "series_lstm")
     filled = grid.gap_fill_linear(grid.resample_mean(common.clean(spark, data_dir)))
-    samples = grid.sliding_windows(filled).join(models.select(*KEYS, "state"), KEYS)
-    out = samples.groupBy(*KEYS).applyInPandas(
-        _forecast_series, "namespace string, query string, origin_ts timestamp_ntz, step int, "
-                          "actual double, predicted double")
+    out = grid.sliding_windows(filled).groupBy(*KEYS).cogroup(models.groupBy(*KEYS)).applyInPandas(
+        _forecast_series, FORECAST_OUT)
     target = F.timestamp_add("MINUTE", (F.col("step") + 1) * 5, F.col("origin_ts"))
     return out.select(*KEYS, "origin_ts", "step", target.alias("target_ts"), "actual", "predicted")
 
 
+def _forecast_latest(batches):
+    for pdf in batches:
+        forecasts = []
+        for x, state in zip(pdf["x"], pdf["state"]):
+            params, cfg, body = lstm.loads(state)
+            sc = body["scaler"]
+            scaled = (np.asarray(x, dtype=float) - sc["x_mean"]) / sc["x_scale"]
+            forecasts.append(lstm.predict(params, cfg, scaled[None, :, None])[0] * sc["y_scale"] + sc["y_mean"])
+        yield pdf[[*KEYS, "origin_ts"]].assign(predicted=forecasts)
+
+
+def forecast_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What follows the newest data of each modelled series: six forecasts from
+    its last twelve buckets. As in training, the next bucket is skipped."""
+    modelled = train_series_models(spark, data_dir).select(*KEYS)
+    models = load_models(spark, common.store_path(spark, data_dir, "models"), "series_lstm").join(modelled, KEYS, "left_semi")
+    filled = grid.gap_fill_linear(grid.resample_mean(common.clean(spark, data_dir)))
+    newest = Window.partitionBy(*KEYS).orderBy(F.desc("bucket"))
+    last = (filled.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= INPUT_WIDTH)
+            .groupBy(*KEYS).agg(F.max("ts").alias("origin_ts"), F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("b"))
+            .select(*KEYS, "origin_ts", F.col("b.value").alias("x")))
+    out = last.join(models.select(*KEYS, "state"), KEYS).mapInPandas(
+        _forecast_latest, "namespace string, query string, origin_ts timestamp_ntz, predicted array<double>")
+    steps = out.select(*KEYS, "origin_ts", F.posexplode("predicted").alias("k", "predicted"))
+    return steps.select(*KEYS, (F.col("k") + 1).alias("step"), "origin_ts",
+                        F.timestamp_add("MINUTE", (F.col("k") + 2) * 5, F.col("origin_ts")).alias("target_ts"), "predicted")
+
+
 def _reload_check(pdf: pd.DataFrame) -> pd.DataFrame:
     params, cfg, body = lstm.loads(pdf["state"].iloc[0])
     sc = body["scaler"]
@@ -229,7 +262,7 @@ def _train_namespace(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(xs) == 0 or len(xt) == 0:
         return _empty(NAMESPACE_OUT)
     cfg = lstm.Config(n_features=3, n_outputs=18, units=MULTI_UNITS, epochs=MULTI_EPOCHS,
-                      seed=_seed(ns))
+                      batch=lstm.batch_size(len(xt)), seed=_seed(ns))
     flat = lambda a: a.reshape(len(a), -1)
     params, history = lstm.fit(cfg, xt, flat(yt), xv, flat(yv))
     pz = lstm.predict(params, cfg, xs).reshape(ys.shape)
@@ -257,15 +290,43 @@ NAMESPACE_OUT = ("namespace string, query string, test_windows long, smape doubl
                  "mae_scaled double, state string, history string")
 
 
+def _top_multivariate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
+    wide = grid.gap_fill_columns(_pivot(spark, data_dir).join(F.broadcast(top), "namespace", "left_semi"), WIDE)
+    return multivariate_rows(wide)
+
+
+def _forecast_namespace(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    if len(pdf) == 0 or len(model) == 0:
+        return _empty(NAMESPACE_FORECASTS)
+    params, cfg, body = lstm.loads(model["state"].iloc[0])
+    x_mean, x_scale, y_mean, y_scale = (np.asarray(body["scaler"][c]) for c in SCALER_COLS)
+    cube = lambda column: np.stack([np.stack(v) for v in pdf[column]]).astype(float)
+    first = lstm.predict(params, cfg, (cube("x") - x_mean) / x_scale)[:, :len(WIDE)] * y_scale + y_mean
+    return pd.DataFrame({"namespace": pdf["namespace"].iloc[0], "query": np.tile(MODELLED_METRICS, len(pdf)),
+                         "target_ts": np.repeat(pdf["origin_ts"].to_numpy(), len(WIDE)),
+                         "actual": cube("y")[:, 0].ravel(), "predicted": first.ravel()})
+
+
+NAMESPACE_FORECASTS = "namespace string, query string, target_ts timestamp_ntz, actual double, predicted double"
+
+
+def forecast_namespace_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-step forecasts of all three metrics over the whole history of each
+    modelled namespace, from its stored model, beside the actual values."""
+    modelled = train_namespace_models(spark, data_dir).select("namespace").distinct()
+    models = load_models(spark, common.store_path(spark, data_dir, "models"), "multivariate_lstm")
+    # The time of a window is that of its first target.
+    windows = grid.windows(_top_multivariate_rows(spark, data_dir), ["namespace"], "bucket", "inp", "tgt", origin_offset=INPUT_WIDTH)
+    return (windows.groupBy("namespace").cogroup(models.join(modelled, "namespace", "left_semi").groupBy("namespace"))
+            .applyInPandas(_forecast_namespace, NAMESPACE_FORECASTS))
+
+
 def train_namespace_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One three-metric LSTM per top namespace on its wide gap-filled series,
     scored per metric and overall on test windows; models, scalers, scores
     and validation history are stored."""
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    from usagecast.plans.series import _pivot
-    wide = grid.gap_fill_columns(_pivot(spark, data_dir).join(F.broadcast(top), "namespace",
-                                                              "left_semi"), WIDE)
-    rows = multivariate_rows(wide).select("namespace", "bucket", "split", "inp", "tgt")
+    rows = _top_multivariate_rows(spark, data_dir).select("namespace", "bucket", "split", "inp", "tgt")
     fitted = common.write_table(rows.groupBy("namespace").applyInPandas(_train_namespace, NAMESPACE_OUT),
                                 common.store_path(spark, data_dir, "namespace_models"))
     first = fitted.where(F.col("query") == "ALL")
@@ -275,4 +336,7 @@ def train_namespace_models(spark: SparkSession, data_dir: str) -> DataFrame:
                 common.store_path(spark, data_dir, "models"))
     common.write_table(_history_rows(first, ["namespace"]),
                        common.store_path(spark, data_dir, "namespace_history"))
+    detail = fitted.where(F.col("query") != "ALL").select(
+        F.lit("multivariate_lstm").alias("model"), *KEYS, F.col("smape").alias("mape"), "r2", F.col("mae_scaled").alias("mae"))
+    common.write_table(scoring.scores_cube(detail), common.store_path(spark, data_dir, "namespace_score_file"))
     return fitted.select("namespace", "query", "test_windows", "smape", "r2", "mae_scaled")
