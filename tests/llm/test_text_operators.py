@@ -63,6 +63,19 @@ def test_near_duplicates_equal_brute_force(odd, empty):
     assert near_duplicates.duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_that_are_almost_similar_enough(spark):
+    # Made-up texts with one long passage in common: any two are 0.796 similar, 40 pairs and the two shortest more than 0.8.
+    def text(i):
+        own = [f"own{i}-{k}" for k in range({398: 48, 399: 49}.get(i, 50))]
+        if i < 80:
+            own[:3] = [f"pair{i // 2}-{k}" for k in range(3)]
+        return " ".join([numbered(0, 394), *own])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    assert found == {i: i - i % 2 if i < 80 or i > 397 else i for i in range(400)}
+
+
 def test_encoding_equals_the_library(odd, empty):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILE_NAME))
     rows, name = chunk_encoding.encode_documents(odd, tokenizer_text())

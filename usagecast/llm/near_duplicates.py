@@ -5,7 +5,8 @@ an optimal densification, so short texts get full signatures. Bins are banded
 into buckets, and a bucket proposes a star of pairs (one centre, every other
 member) instead of all pairs. Each proposed pair is confirmed on the full
 shingle sets. Buckets that still hold several groups get new centres and finer
-sub-buckets until a pass finds no further link.
+sub-buckets until a pass finds no further link. What is left is searched in
+full: small rests pair by pair, crowded buckets by the shingles they share.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ SHINGLE_WORDS = 5
 #: At similarity 0.8, fifty bands of five bins miss a pair once in 10**8.
 BANDS, ROWS = 50, 5
 BINS = BANDS * ROWS
+#: Buckets with more texts outside their largest group are searched by shingles.
+STRAYS = 8
+#: A shingle in more of the searched texts is common: no pair is proposed for it.
+COMMON = 32
 
 
 def signatures(value: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -104,10 +109,11 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
                                              ["doc_id"]), "signatures")
     usable = described.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one node: thousands of exact copies cost one candidate.
-    nodes = work.store(usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "nodes")
-    members = nodes.select(F.col("node").alias("id"), F.posexplode("bands").alias("band", "key"),
+    nodes = work.store(usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                                                           F.first("n_shingles").alias("size")), "nodes")
+    members = nodes.select(F.col("node").alias("id"), "size", F.posexplode("bands").alias("band", "key"),
                            F.element_at("bands", F.col("band") % BANDS + 1).alias("other"))
-    members = members.select("id", "key", F.xxhash64("key", "other").alias("sub"))
+    members = members.select("id", "size", "key", F.xxhash64("key", "other").alias("sub"))
     shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("centre")).where("size > 1")
     members = work.store(members.join(shared.select("key", "centre"), "key"), "members")
     texts = work.store(docs.select(F.col("doc_id").alias("id"), F.col("text").alias("body"))
@@ -120,10 +126,15 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
         open_pairs = _open_pairs(members, groups, step).join(tested, ["a", "b"], "left_anti")
         pairs = work.store(open_pairs, f"pairs-{step}")
         found = work.store(_confirmed(pairs, texts, width, similarity), f"links-{step}")
+        tested = tested.union(pairs)
         if found.isEmpty():
             break
-        tested, links = tested.union(pairs), links.union(found)
+        links = links.union(found)
         groups, step = connected_components(links, work, f"groups-{step}"), step + 1
+    rest = _remaining_pairs(members, groups, texts, work, width, similarity).join(tested, ["a", "b"], "left_anti")
+    found = work.store(_confirmed(work.store(rest, "pairs-rest"), texts, width, similarity), "links-rest")
+    if not found.isEmpty():
+        groups = connected_components(links.union(found), work, "groups-rest")
 
     groups = work.store(groups.select(F.col("id").alias("node"), F.col("component").alias("group")), "components")
     named = work.store(nodes.select("d1", "d2", "node").join(groups, "node", "left")
@@ -149,6 +160,66 @@ def _open_pairs(members: DataFrame, groups: DataFrame, step: int) -> DataFrame:
     return stars[0].union(stars[1]).distinct()
 
 
+def _remaining_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, work: Workspace, width: int,
+                     similarity: float) -> DataFrame:
+    """Pairs (a, b) whose links complete the groups of every bucket.
+
+    A pair is left out only when its sizes or shared shingles rule a link out,
+    or when other pairs link the same two texts.
+    """
+    rows = members.join(groups, "id", "left").select("id", "size", "key", F.coalesce("component", "id").alias("component"))
+    buckets = (rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main")).where("total > main.n")
+               .select("key", F.col("main.component").alias("main"), (F.col("total") - F.col("main.n") > STRAYS).alias("crowded")))
+    rows = work.store(rows.join(buckets, "key").withColumn("stray", F.col("component") != F.col("main")).drop("main"), "mixed")
+    few, crowded = rows.where("not crowded"), rows.where("crowded")
+    pairs = _across(few.where("stray"), few, "key", F.least("x.size", "y.size"), similarity).select("a", "b").distinct()
+    if crowded.isEmpty():
+        return pairs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, one in tx.slices(batches, "body"):
+            value, owner = tx.shingles(one, width)
+            columns = [part.column(c).take(pa.array(owner)) for c in ("id", "size", "component")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(value.view(np.int64))], ["id", "size", "component", "shingle"])
+
+    searched = crowded.select("id", "size", "component").distinct()
+    shingles = work.store(searched.join(texts, "id").select("id", "size", "component", "body")
+                          .mapInArrow(run, "id long, size long, component long, shingle long"), "shingles")
+    seen = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shingles = work.store(shingles.join(seen, "shingle"), "shared-shingles")
+    common = work.store(shingles.where(F.col("n") > COMMON).groupBy("id").agg(
+        F.count("*").alias("common"), *(F.bit_xor(F.xxhash64("shingle", F.lit(k))).alias(f"set{k}") for k in (1, 2))), "common")
+
+    # Texts that share a rare shingle: all others they can share are common ones.
+    rare = shingles.where(F.col("n") <= COMMON)
+    alike = (_across(rare, rare, "shingle", F.least("x.size", "y.size"), similarity)
+             .groupBy("a", "b", "total").agg((F.count("*") / 2).alias("shared")))
+    for side in "ab":
+        alike = alike.join(common.select(F.col("id").alias(side), F.col("common").alias(f"common_{side}")), side, "left")
+    most = F.col("shared") + F.least(F.coalesce("common_a", F.lit(0)), F.coalesce("common_b", F.lit(0)))
+    alike = alike.where(most * (1 + similarity) >= similarity * F.col("total") - 1e-6).select("a", "b")
+
+    # Texts that share common shingles only: of all with one set of common
+    # shingles, the one with the fewest others is linked to whatever any is.
+    likely = crowded.join(common, "id").where(F.col("common") >= similarity * F.col("size") - 1e-6)
+    best = likely.groupBy("key", "set1", "set2").agg(F.min(F.struct(
+        F.col("size") - F.col("common"), *map(F.col, ("id", "size", "component", "common", "stray")))).alias("best")).select("key", "best.*")
+    bound = F.least("x.common", "y.common")
+    for left, right in ((likely.where("stray"), best), (likely.where("not stray"), best.where("stray"))):
+        alike = alike.union(_across(left, right, "key", bound, similarity).select("a", "b"))
+    return pairs.union(alike).distinct()
+
+
+def _across(x: DataFrame, y: DataFrame, key: str, shared: F.Column, similarity: float) -> DataFrame:
+    """Pairs of different groups with equal `key` that can be similar when they share `shared` shingles."""
+    total = F.col("x.size") + F.col("y.size")
+    on = ((F.col(f"x.{key}") == F.col(f"y.{key}")) & (F.col("x.component") != F.col("y.component"))
+          & (shared * (1 + similarity) >= similarity * total - 1e-6))
+    return x.alias("x").join(y.alias("y"), on).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"), total.alias("total"))
+
+
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows without near copies of an earlier document, columns unchanged.
 
