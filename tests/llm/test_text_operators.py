@@ -139,6 +139,15 @@ def test_quality_counts_equal_brute_force(odd, empty):
     assert quality_rules.keep_good_documents(empty).count() == 0
 
 
+def test_quality_limits_hold_in_sources_full_of_junk(spark):
+    # Made-up sources with 0, 40 and 60 % of texts whose words end in symbols.
+    rows = [(i, " ".join(f"w{k}{'#$*' if i % 10 < junk else ''}" for k in range(i, i + 40)), "en", f"s{junk}")
+            for junk, n in ((0, 400), (4, 300), (6, 250)) for i in range(n)]
+    judged, m = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    found = judged.select("text", f"{m}.kept").collect()
+    assert len(found) == len(rows) and all(r.kept == ("#" not in r.text) for r in found)
+
+
 def test_decontamination_tolerates_two_substitutions(spark, odd, empty):
     item = numbered(1000, 1020).split()
     changed, three = item[:13], item[:13]

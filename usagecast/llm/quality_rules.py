@@ -5,7 +5,8 @@ passages, and shares such as words that repeat the one before. Instead of one fi
 sketches describe how each measure is spread within a (language, source)
 group; a document fails when it lies far outside its group. Sketches of groups
 with few documents are merged up to the language, then the corpus, so a small
-source borrows the thresholds of its surroundings.
+source borrows the thresholds of its surroundings. No source gets looser
+thresholds than both its language and the corpus, however much junk it holds.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ MAX_REPEATED = 0.3
 WINDOW = 8
 #: Groups with fewer documents use the thresholds of their language.
 MIN_GROUP = 200
-#: Distance from the median, in spreads between median and the quantile.
+#: Distance from the median, in spreads between the quantile and the median.
+#: Junk has high values, so the spread is taken below the median.
 FENCE = 6.0
-SPREAD_QUANTILE = 0.7
+SPREAD_QUANTILE = 0.3
 #: Measure -> smallest distance from the median that can reject a document.
 MEASURES = {"symbol_share": 0.05, "capital_share": 0.25, "stop_share": 0.25, "stutter_share": 0.2,
             "line_share": 0.5}
@@ -107,17 +109,18 @@ def thresholds(measured: DataFrame, m: str) -> DataFrame:
     def limits(df: DataFrame, name: str) -> DataFrame:
         def limit(x: str) -> F.Column:
             middle = F.kll_sketch_get_quantile_double(F.col(x), F.lit(0.5))
-            high = F.kll_sketch_get_quantile_double(F.col(x), F.lit(SPREAD_QUANTILE))
-            return (middle + F.greatest(FENCE * (high - middle), F.lit(MEASURES[x]))).alias(x)
+            low = F.kll_sketch_get_quantile_double(F.col(x), F.lit(SPREAD_QUANTILE))
+            return (middle + F.greatest(FENCE * (middle - low), F.lit(MEASURES[x]))).alias(x)
         keys = [c for c in ("lang", "source") if c in df.columns]
         return df.where("size > 0").select(*keys, F.col("size").alias(f"{name}_size"),
                                            F.struct(*map(limit, MEASURES)).alias(name))
 
     g, l, c = limits(groups, "own"), limits(languages, "language"), limits(corpus, "corpus")
     l = l.withColumnRenamed("lang", "language_key")
+    bounded = F.struct(*(F.least(f"own.{x}", F.greatest(f"language.{x}", f"corpus.{x}")).alias(x) for x in MEASURES))
     return (g.join(l, F.col("lang").eqNullSafe(F.col("language_key"))).crossJoin(c)
             .select("lang", "source",
-                    F.when(F.col("own_size") >= MIN_GROUP, F.col("own"))
+                    F.when(F.col("own_size") >= MIN_GROUP, bounded)
                     .when(F.col("language_size") >= MIN_GROUP, F.col("language"))
                     .otherwise(F.col("corpus")).alias("limits")))
 
