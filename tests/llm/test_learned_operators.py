@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.conftest import data_dir
 from usagecast.llm import language_model, quality_classifier, toxicity
@@ -90,3 +91,13 @@ def test_byte_network_finds_junk_anywhere_in_a_text():
     assert ((alone >= 0.5) == labels[300:]).mean() > 0.95
     assert np.allclose(alone, model.score(of(texts[300:])), atol=1e-4)
     assert np.isfinite(model.score(of([None, "", "x"]))).all()
+
+
+def test_rare_words_are_discounted_alike_for_any_vocabulary(spark):
+    # Made-up words: 400 seen once, 130 twice and so on.
+    seen = [0, 400, 130, 60, 35, 22, 15, 9]
+    text = " ".join(f"w{r}-{i}" for r, n in enumerate(seen) for i in range(n) for _ in range(r))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    for vocabulary in (1000, 5):
+        factor = language_model.train(docs, vocabulary).unigrams.factor
+        assert factor[1:] == pytest.approx([0.5484, 0.6030, 0.7133, 0.7235, 0.7654], abs=1e-3)

@@ -61,13 +61,13 @@ def _gain(factor: np.ndarray, count: np.ndarray) -> np.ndarray:
 class Unigrams:
     """Levels 1 and 0: frequent words, the rare class, and words within it."""
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, rare_counts: np.ndarray):
-        """`frequent` are word hashes in ascending order; `rare_counts[r]` rare words were seen r times."""
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, counts_of_counts: np.ndarray):
+        """`frequent` are word hashes in ascending order; `counts_of_counts[r]` of all words were seen r times."""
         self.frequent, self.total, self.distinct = frequent, total, distinct
         self.rare_total = total - ends - int(counts.sum())
         self.count = np.concatenate([[self.rare_total], [ends], counts]).astype(np.int64)
         self.probability = (self.count + (np.arange(len(self.count)) == RARE)) / (total + 1)
-        self.factor = discounts(rare_counts)
+        self.factor = discounts(counts_of_counts)
 
     def number(self, word: np.ndarray) -> np.ndarray:
         """Number of each word; RARE for words without one."""
@@ -271,7 +271,7 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> KatzModel:
     order = np.argsort(frequent.column("word").to_numpy().view(np.uint64))
     hashes = frequent.column("word").to_numpy().view(np.uint64)[order]
     total, distinct, ends = counts.agg(F.sum("count"), F.sum(F.when(F.col("count") > 0, 1)), F.sum(F.when(F.col("word") == 0, F.col("count")))).first()
-    few = dict(words.where(f"rare and count <= {CUT + 1}").groupBy("count").agg(F.count("*")).collect())
+    few = dict(words.where(f"word <> 0 and count <= {CUT + 1}").groupBy("count").agg(F.count("*")).collect())
     unigrams = Unigrams(hashes, frequent.column("count").to_numpy()[order], ends or 0, total or 0, distinct or 0,
                         np.array([few.get(r, 0) for r in range(CUT + 2)]))
     parts = max(8, (total or 0) // PART_TOKENS)
