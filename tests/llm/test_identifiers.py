@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 from usagecast.llm import identifiers
 
@@ -56,6 +57,16 @@ def test_patterns_find_other_forms(spark):
         assert [(s.kind, s.start, s.end) for s in row[name] if not s.learned] == plain_version(row.text or "")
 
 
+def test_report_equals_plain_patterns(spark, tmp_path):
+    # Made-up text.
+    text = "ask a.b@mail.example.com, 10.0.0.1 or +1 (201) 555-1234, card 4111 1111 1111 1111, then c@d.example 10.0.0.2"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: tuple(r)[1:] for r in identifiers.identifier_report(spark, str(tmp_path)).collect()}
+    spans = ",".join(f"{k}:{a}:{b}" for k, a, b in plain_version(text))
+    assert rows == {1: (2, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans), 2: (0, 0, 0, 0, sha256(b"").hexdigest(), "")}
+
+
 def test_empty_table(spark):
     found, _ = identifiers.find_identifiers(spark.createDataFrame([], "doc_id long, text string"))
     assert found.count() == 0

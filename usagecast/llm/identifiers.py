@@ -189,5 +189,6 @@ def identifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers of every document: counts and checksum of those of standard form, and all spans."""
     rows, name = find_identifiers(spark.read.parquet(f"{data_dir}/documents.parquet"), keep=["doc_id"])
     standard = F.filter(name, lambda s: ~s.learned)
-    counts = [F.size(F.filter(standard, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(standard, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return rows.select("doc_id", *counts, F.sha2(_as_text(standard), 256).alias("base_sha256"), _as_text(F.col(name)).alias("spans"))
