@@ -43,16 +43,18 @@ def test_patterns_find_other_forms(spark):
     # Made-up texts and numbers.
     texts = [f"Hello, please call me on +49 30 555 {1000 + i} today" for i in range(8)]
     texts += [f"Write to user{i}@mail.example.com or ring my cell +1 (201) 555-{1000 + i} soon" for i in range(8)]
-    hidden = ["Hello, please call me on 030 555 77 81 today", "or ring my cell 201-555-4321 soon", "write to jörg@intern or leave"]
+    texts += [f"{c} was charged" for c in ("4111111111111111", "5500000000000004", "4012888888881881", "5105105105105100")]
+    hidden = ["the number 4111111111111112 has a mistyped digit", "Hello, please call me on 030 555 77 81 today", "or ring my cell 201-555-4321 soon", "write to jörg@intern or leave"]
     clean = ["The meeting has 12345 items", "part number 99887766 is sold out", None, "", "no digits"]
     rows = [(i, t, "x") for i, t in enumerate([*texts, *hidden, *clean, texts[0], texts[0]])]
-    docs = spark.createDataFrame([*rows, rows[0], (None, hidden[0], "x")], "doc_id long, text string, identifiers string")
+    docs = spark.createDataFrame([*rows, rows[0], (None, hidden[1], "x")], "doc_id long, text string, identifiers string")
     found, name = identifiers.find_identifiers(docs)
     assert found.columns == [*docs.columns, name] and name == "identifiers_"
     result = found.collect()
     assert len(result) == docs.count()
     learned = {(r.text[s.start:s.end], s.kind) for r in result for s in r[name] if s.learned}
-    assert learned == {("030 555 77 81", "phone"), ("201-555-4321", "phone"), ("jörg@intern", "email")}
+    assert learned == {("4111111111111112", "card"), ("030 555 77 81", "phone"), ("201-555-4321", "phone"),
+                       ("jörg@intern", "email")}
     for row in result:
         assert [(s.kind, s.start, s.end) for s in row[name] if not s.learned] == plain_version(row.text or "")
 

@@ -1,12 +1,13 @@
 """Personal identifiers in texts: by their form, and by the words around them.
 
 Mail addresses, IP addresses, card and phone numbers of standard form are
-seeds. The words beside a seed are a lexical pattern ("call me on _"). A
-pattern is trusted when most of the distinct values seen in it are known
-identifiers of one kind; values in trusted patterns then count as known, which
-may bring in further patterns. After a few rounds the trusted patterns mark
-identifiers that no standard form covers, such as a phone number without its
-country code. Patterns and values form a table that Spark joins and groups in
+seeds. The words beside a seed are a lexical pattern ("call me on _"), and so
+is the way it is written ("0000 0000 0000 0000"). A pattern is trusted when
+most of the distinct values seen in it are known identifiers of one kind;
+values in trusted patterns then count as known, which may bring in further
+patterns. After a few rounds the trusted patterns mark identifiers that no
+standard form covers, such as a phone number without its country code or a
+card number with a mistyped digit. Patterns and values form a table that Spark joins and groups in
 every round, so nothing is gathered in one place.
 """
 
@@ -25,8 +26,8 @@ from usagecast.llm.frames import free_name
 from usagecast.llm.storage import Workspace
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern needs this many known values of one kind, and this share of all its distinct values (and one more) known.
-SUPPORT, TRUST = 3, 0.6
+#: A pattern needs this many known values of one kind, and known ones as this share of all its distinct values and one more.
+SUPPORT, TRUST = 3, 0.5
 ROUNDS = 4
 #: Characters on each side of a value in which its context words are sought.
 CONTEXT_CHARS = 48
@@ -39,7 +40,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile("[^0-9]+")
 #: What may be an identifier of another form: a word with an at sign, or five digits and more with few marks between.
 _CANDIDATE = re.compile(r"(?<![^\s@<>()\[\]\"',;:])[^\s@<>()\[\]\"',;:]*+@[^\s@<>()\[\]\"',;:]++|[+(]?[0-9](?:[ ()./-]{0,3}[0-9])+")
-_WORD = re.compile(r"[^\s]+")
+_WORD, _DIGIT, _LETTERS = re.compile(r"[^\s]+"), re.compile("[0-9]"), re.compile(r"[^\W0-9_]+")
 
 _SPAN = (T.StructType().add("rank", "integer").add("start", "long").add("end", "long").add("kind", "string")
          .add("learned", "boolean"))
@@ -93,7 +94,7 @@ def _candidates(text: str, known: list[Span]) -> Iterator[Span]:
 
 
 def _seen(text: str, span: Span) -> dict:
-    """A value with its patterns: the two words before it, and the word on each side.
+    """A value with its patterns: the two words before it, the word on each side, and how it is written.
 
     Patterns of words with an at sign and of numbers are kept apart.
     """
@@ -102,8 +103,9 @@ def _seen(text: str, span: Span) -> dict:
     after = _WORD.findall(text[end:end + CONTEXT_CHARS].lower())[:1] or ["$"]
     value = text[start:end].lower()
     shape = "@" if "@" in value else "#"
+    written = _DIGIT.sub("0", value if shape == "#" else _LETTERS.sub("a", value))
     value = value if shape == "@" else _NOT_DIGITS.sub("", value)
-    patterns = [f"{before[0]} {before[1]} {shape}", f"{before[1]} {shape} {after[0]}"]
+    patterns = [f"{before[0]} {before[1]} {shape}", f"{before[1]} {shape} {after[0]}", written]
     return {"kind": kind or None, "start": start, "end": end, "value": value, "patterns": patterns}
 
 
