@@ -27,9 +27,8 @@ def test_metrics_hand_cases():
 
 
 def test_folds_are_contiguous_first_longer():
-    f = trees.fold_of(np.arange(12), 12)
-    assert [int((f == k).sum()) for k in range(5)] == [3, 3, 2, 2, 2]
-    assert list(f) == sorted(f)
+    assert trees.folds(12) == [(1, 3), (4, 6), (7, 8), (9, 10), (11, 12)]
+    assert [b - a + 1 for a, b in trees.folds(3)] == [1, 1, 1, 0, 0]
 
 
 def test_stl_recovers_components():
