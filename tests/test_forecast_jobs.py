@@ -33,7 +33,7 @@ def test_global_models_and_unseen_namespaces(spark, telemetry):
                      global_models.train_global_models(spark, telemetry, epochs=4).collect()}
     scores = train()
     for metric in METRICS:
-        n = pooled.metric_pool(spark, telemetry, metric).count()
+        n = pooled.interleaved_pool(spark, telemetry, metric).count()
         assert sum(v[0] for k, v in scores.items() if k[0] == metric) == n - math.floor(n * 0.9)
     assert train() == scores
     store = common.store_path(spark, telemetry, "models")

@@ -17,10 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 
 
-def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-x))
-
-
 @dataclass
 class Config:
     n_features: int
@@ -57,36 +53,51 @@ def init_params(cfg: Config) -> dict:
     return params
 
 
+def single_precision(params: dict) -> dict:
+    """The weights as 32-bit numbers, in which networks train."""
+    return {k: v.astype(np.float32) for k, v in params.items()}
+
+
 def batch_size(samples: int, steps: int = 256, least: int = 32) -> int:
     """Mini-batch size that gives an epoch at most ``steps`` steps."""
     return max(least, -(-samples // steps))
 
 
 def _forward(params, cfg, x, ids=None):
-    caches = []
-    seq = x
+    """Outputs of windows ``x`` and what the gradients need of each layer.
+
+    Arrays are laid out as (step, feature, window), so each gate is one piece
+    of memory. One ``tanh`` serves all four gates, as
+    ``sigmoid(z) = (1 + tanh(z / 2)) / 2``.
+    """
+    layers, seq = [], np.ascontiguousarray(x.transpose(1, 2, 0))
+    steps, _, n = seq.shape
     for k, h in enumerate(cfg.units):
-        W, U, b = params[f"W{k}"], params[f"U{k}"], params[f"b{k}"]
-        n, steps, _ = seq.shape
-        hs = np.zeros((n, steps, h))
-        hp, cp = np.zeros((n, h)), np.zeros((n, h))
-        cache = []
+        half = np.ones((4 * h, 1), seq.dtype)
+        half[:3 * h] = 0.5
+        gates = np.matmul(params[f"W{k}"].T * half, seq)
+        gates += params[f"b{k}"][:, None] * half
+        recurrent = params[f"U{k}"].T * half
+        cell, squashed, hidden = (np.empty((steps, h, n), seq.dtype) for _ in range(3))
         for t in range(steps):
-            z = seq[:, t] @ W + hp @ U + b
-            i, f, o = _sigmoid(z[:, :h]), _sigmoid(z[:, h:2 * h]), _sigmoid(z[:, 2 * h:3 * h])
-            g = np.tanh(z[:, 3 * h:])
-            c = f * cp + i * g
-            tc = np.tanh(c)
-            hcur = o * tc
-            cache.append((hp, cp, i, f, o, g, tc))
-            hs[:, t] = hcur
-            hp, cp = hcur, c
-        caches.append((seq, cache))
-        seq = hs
-    top = seq[:, -1]
+            z = gates[t]
+            if t:
+                z += recurrent @ hidden[t - 1]
+            np.tanh(z, out=z)
+            open_ = z[:3 * h]
+            open_ += 1
+            open_ *= 0.5
+            np.multiply(z[:h], z[3 * h:], out=cell[t])
+            if t:
+                cell[t] += z[h:2 * h] * cell[t - 1]
+            np.tanh(cell[t], out=squashed[t])
+            np.multiply(z[2 * h:3 * h], squashed[t], out=hidden[t])
+        layers.append((seq, gates, cell, squashed, hidden))
+        seq = hidden
+    top = seq[-1].T
     if cfg.embed_vocab:
         top = np.concatenate([top, params["E"][ids]], axis=1)
-    return top @ params["Wo"] + params["bo"], (caches, top)
+    return top @ params["Wo"] + params["bo"], (layers, top)
 
 
 def predict(params, cfg, x, ids=None, batch=4096):
@@ -97,47 +108,46 @@ def predict(params, cfg, x, ids=None, batch=4096):
 
 
 def _grads(params, cfg, x, y, ids=None):
-    pred, (caches, top) = _forward(params, cfg, x, ids)
-    n = len(x)
-    d = 2.0 * (pred - y) / (n * y.shape[1])
+    """Loss of a mini-batch and its gradient by weight."""
+    predicted, (layers, top) = _forward(params, cfg, x, ids)
+    d = (predicted - y) * (2.0 / y.size)
     grads = {"Wo": top.T @ d, "bo": d.sum(axis=0)}
-    dtop = d @ params["Wo"].T
+    last = d @ params["Wo"].T
     if cfg.embed_vocab:
-        h_last = cfg.units[-1]
-        demb = dtop[:, h_last:]
-        ge = np.zeros_like(params["E"])
-        np.add.at(ge, ids, demb)
-        grads["E"] = ge
-        dtop = dtop[:, :h_last]
-    dseq_above = None
+        grads["E"] = np.zeros_like(params["E"])
+        np.add.at(grads["E"], ids, last[:, cfg.units[-1]:])
+    # The gradient of each hidden state from above: only the top layer's last state has an output.
+    above = np.zeros_like(layers[-1][4])
+    above[-1] = last[:, :cfg.units[-1]].T
     for k in reversed(range(len(cfg.units))):
-        h = cfg.units[k]
-        W, U = params[f"W{k}"], params[f"U{k}"]
-        seq, cache = caches[k]
-        steps = seq.shape[1]
-        gW, gU, gb = np.zeros_like(W), np.zeros_like(U), np.zeros(4 * h)
-        dseq = np.zeros_like(seq)
-        dh_next, dc_next = np.zeros((n, h)), np.zeros((n, h))
-        for t in reversed(range(steps)):
-            hp, cp, i, f, o, g, tc = cache[t]
-            dh = dh_next.copy()
-            if dseq_above is not None:
-                dh += dseq_above[:, t]
-            elif t == steps - 1:
-                dh += dtop
-            dc = dc_next + dh * o * (1 - tc ** 2)
-            dz = np.concatenate([dc * g * i * (1 - i), dc * cp * f * (1 - f),
-                                 dh * tc * o * (1 - o), dc * i * (1 - g ** 2)], axis=1)
-            gW += seq[:, t].T @ dz
-            gU += hp.T @ dz
-            gb += dz.sum(axis=0)
-            dseq[:, t] = dz @ W.T
-            dh_next = dz @ U.T
-            dc_next = dc * f
-        grads[f"W{k}"], grads[f"U{k}"], grads[f"b{k}"] = gW, gU, gb
-        dseq_above = dseq
-    loss = float(np.mean((pred - y) ** 2))
-    return loss, grads
+        h, (seq, gates, cell, squashed, hidden) = cfg.units[k], layers[k]
+        i, f, o, g = (gates[:, j * h:(j + 1) * h] for j in range(4))
+        # Each gate's slope, times what it is multiplied with: from the gradient of the cell, or of the output for o.
+        flow = gates - gates * gates
+        flow[:, 3 * h:] = 1 - g * g
+        flow[:, :h] *= g
+        flow[0, h:2 * h] = 0
+        flow[1:, h:2 * h] *= cell[:-1]
+        flow[:, 2 * h:3 * h] *= squashed
+        flow[:, 3 * h:] *= i
+        to_cell, recurrent = o * (1 - squashed * squashed), params[f"U{k}"]
+        dcell = np.zeros_like(cell[0])
+        for t in reversed(range(len(seq))):
+            dhidden = above[t]
+            if t + 1 < len(seq):
+                dhidden += recurrent @ flow[t + 1]
+                dcell *= f[t + 1]
+            dcell += dhidden * to_cell[t]
+            by_gate = flow[t].reshape(4, h, -1)
+            by_gate[:2] *= dcell
+            by_gate[2] *= dhidden
+            by_gate[3] *= dcell
+        grads[f"W{k}"] = np.matmul(seq, flow.transpose(0, 2, 1)).sum(axis=0)
+        grads[f"U{k}"] = np.matmul(hidden[:-1], flow[1:].transpose(0, 2, 1)).sum(axis=0)
+        grads[f"b{k}"] = flow.sum(axis=(0, 2))
+        if k:
+            above = np.matmul(params[f"W{k}"], flow)
+    return float(np.mean((predicted - y) ** 2)), grads
 
 
 def loss(params, cfg, x, y, ids=None) -> float:
@@ -157,9 +167,8 @@ class Adam:
         for k, g in grads.items():
             self.m[k] = b1 * self.m[k] + (1 - b1) * g
             self.v[k] = b2 * self.v[k] + (1 - b2) * g * g
-            mh = self.m[k] / (1 - b1 ** self.t)
-            vh = self.v[k] / (1 - b2 ** self.t)
-            params[k] = params[k] - self.lr * mh / (np.sqrt(vh) + eps)
+            rate = self.lr / (1 - b1 ** self.t)
+            params[k] = params[k] - rate * self.m[k] / (np.sqrt(self.v[k] / (1 - b2 ** self.t)) + eps)
 
 
 def run_epoch(params, cfg, opt, x, y, ids=None, rng=None) -> float:
@@ -180,7 +189,8 @@ def fit(cfg: Config, x, y, x_val, y_val, ids=None, ids_val=None):
     ``history`` holds one dict per epoch: epoch, loss, val_loss, val_mae, lr.
     Without validation windows the training loss stands in.
     """
-    params = init_params(cfg)
+    params = single_precision(init_params(cfg))
+    x, y, x_val, y_val = (np.asarray(a, np.float32) for a in (x, y, x_val, y_val))
     opt = Adam(params, cfg.lr)
     rng = np.random.default_rng(cfg.seed + 1)
     best, best_params, wait, lr_wait, history = np.inf, None, 0, 0, []

@@ -60,15 +60,17 @@ def _uniform(seed: int, *parts: Column) -> Column:
 
 
 def interleave(pool: DataFrame, seed: int, key: str = "namespace",
-               order: str = "origin_ts", buckets: int = RANK_BUCKETS) -> DataFrame:
+               order: str = "origin_ts", buckets: int = RANK_BUCKETS, pools: Sequence[str] = ()) -> DataFrame:
     """Seeded uniformly random merge of all series that keeps each one's order.
 
+    With ``pools``, the rows of each value of those columns are merged by themselves.
+
     Adds ``draw`` and ``pos`` (a permutation of 1..N). Within a series ``pos``
     grows with ``order``; every order-preserving interleaving is equally
     likely, and the same seed gives the same ``pos``.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    whole = Window.partitionBy(key)
+    w = Window.partitionBy(*pools, key).orderBy(order)
+    whole = Window.partitionBy(*pools, key)
     expo = -F.log(_uniform(seed, F.col(key), F.col(order)))
     tail = -F.log(_uniform(seed, F.col(key), F.lit("end")))
     drawn = (pool.withColumn("_run", F.sum(expo).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -77,20 +79,22 @@ def interleave(pool: DataFrame, seed: int, key: str = "namespace",
              .withColumn("_bucket", F.least(F.floor(F.col("draw") * buckets).cast("int"),
                                             F.lit(buckets - 1)))
              .drop("_run", "_total"))
-    counts = drawn.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    in_bucket = Window.partitionBy("_bucket").orderBy("draw", key, order)
-    return (drawn.join(F.broadcast(offsets), "_bucket")
+    place = [*pools, "_bucket"]
+    counts = drawn.groupBy(*place).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*pools).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*place, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    in_bucket = Window.partitionBy(*place).orderBy("draw", key, order)
+    return (drawn.join(F.broadcast(offsets), place)
             .withColumn("pos", (F.col("_off") + F.row_number().over(in_bucket)).cast("long"))
             .drop("_bucket", "_off"))
 
 
 def pooled_split(interleaved: DataFrame, train_fraction: float = TRAIN_FRACTION,
-                 val_fraction: float = VAL_FRACTION) -> DataFrame:
-    """Label by global position: train up to floor(N*0.7), val up to floor(N*0.9)."""
-    total = interleaved.agg(F.count(F.lit(1)).alias("_N"))
-    return (interleaved.crossJoin(F.broadcast(total))
+                 val_fraction: float = VAL_FRACTION, pools: Sequence[str] = ()) -> DataFrame:
+    """Label by position in the merged order of N samples: train up to
+    floor(N*0.7), val up to floor(N*0.9). With ``pools``, each is cut by itself."""
+    total = interleaved.groupBy(*pools).agg(F.count(F.lit(1)).alias("_N"))
+    return (interleaved.join(F.broadcast(total), list(pools) or None)
             .withColumn("split", split_label(F.col("pos") - 1, F.col("_N"),
                                              train_fraction, val_fraction))
             .drop("_N"))

@@ -1,25 +1,28 @@
 """Global forecasters: one LSTM per metric over all top namespaces.
 
-The pooled samples of every metric are stored once and dealt to shards of a
-bounded size by a fixed hash. Each round, every shard trains one epoch from
-the common weights and the weights are averaged by sample count, so no task
-holds more than its shard and only one set of weights per metric reaches the
-driver. Sums are taken over decimals, which add up alike in any order: the
-same seed gives the same models.
+The pooled training and validation samples of every metric are dealt to
+shards of a bounded size by a fixed hash and stored once, each as two packed
+number arrays. Each round, every shard trains a few epochs from the common
+weights and the weights are averaged by sample count (McMahan et al., 2017), so no task holds more
+than its shard and only one set of weights per metric reaches the driver.
+Weights are added in the order of the shards: the same seed gives the same
+models.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagecast.constants import HORIZON, MODELLED_METRICS, UNKNOWN_LABEL
+from usagecast.constants import HORIZON, INPUT_WIDTH, MODELLED_METRICS, UNKNOWN_LABEL
 from usagecast.learners import lstm
 from usagecast.operators import grid, pooling, scoring
 from usagecast.plans import common, pooled
@@ -27,22 +30,48 @@ from usagecast.sources.model_store import load_models, save_models
 from usagecast.sources.sinks import path_exists
 
 FAMILY = "global_lstm"
-SHARD_SAMPLES = 20_000
+SHARD_SAMPLES = 10_000
+#: Epochs that each shard trains before weights are averaged.
+LOCAL_EPOCHS = 2
+#: Weights that are added up together.
+PART = 1 << 14
 FORECASTS = "query string, namespace string, step int, actual double, predicted double, y_scale double"
 
 
-def stored_pool(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    """The interleaved, labelled and scaled samples of every metric, each with its shard."""
-    pools = [pooled.interleaved_pool(spark, data_dir, metric, seed).withColumn("query", F.lit(metric))
-             for metric in MODELLED_METRICS]
-    pool = common.write_table(reduce(DataFrame.unionByName, pools).drop("draw"),
-                              common.store_path(spark, data_dir, "global_pool"))
-    stats = pooling.position_stats(pool.where("split = 'train'"), ["query"])
-    shards = pool.groupBy("query").agg(F.ceil(F.count("*") / SHARD_SAMPLES).alias("shards"))
-    scaled = pooling.apply_positional_scale(pool, stats.join(shards, "query"), ["query"])
-    shard = F.pmod(F.xxhash64("namespace", "origin_ts"), "shards").cast("int")
-    return common.write_table(scaled.withColumn("shard", shard).drop("shards"),
-                              common.store_path(spark, data_dir, "global_samples"))
+def scaled_pool(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The interleaved, labelled and scaled samples of every metric."""
+    pool = pooled.interleaved_pools(spark, data_dir, seed)
+    stats = common.write_table(pooling.position_stats(pool.where("split = 'train'"), ["query"]),
+                               common.store_path(spark, data_dir, "global_scalers"))
+    return pooling.apply_positional_scale(pool, F.broadcast(stats), ["query"])  # one row per metric
+
+
+def stored_shards(samples: DataFrame, path: str) -> DataFrame:
+    """Packed samples: ``query, shard, train, val``, a row and a file per shard.
+
+    The arrays hold 32-bit numbers, a line per sample: inputs, targets and
+    namespace id.
+    """
+    used = samples.where("split <> 'test'")
+    sizes = used.groupBy("query").agg(F.ceil(F.count("*") / SHARD_SAMPLES).alias("shards"))
+    line = F.concat("x_z", "y_z", F.array(F.col("namespace_id").cast("double"))).cast("array<float>")
+    dealt = used.join(F.broadcast(sizes), "query").select(
+        "query", F.pmod(F.xxhash64("namespace", "origin_ts"), "shards").cast("int").alias("shard"), "split", "pos", line.alias("line"))
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pos")
+        packed = {split: table.filter(pc.field("split") == split).column("line").combine_chunks().flatten().to_numpy().tobytes()
+                  for split in ("train", "val")}
+        return table.slice(0, 1).select(["query", "shard"]).append_column("train", [[packed["train"]]]).append_column("val", [[packed["val"]]])
+
+    shards = dealt.groupBy("query", "shard").applyInArrow(pack, "query string, shard int, train binary, val binary")
+    shards.write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(path)
+    return samples.sparkSession.read.parquet(path)
+
+
+def _unpacked(data: bytes):
+    lines = np.frombuffer(data, np.float32).reshape(-1, INPUT_WIDTH + HORIZON + 1)
+    return lines[:, :INPUT_WIDTH, None], lines[:, INPUT_WIDTH:-1], lines[:, -1].astype(int)
 
 
 def _arrays(pdf: pd.DataFrame):
@@ -59,52 +88,67 @@ def _shaped(values: np.ndarray, like: dict) -> dict:
     return {k: v.reshape(like[k].shape) for k, v in zip(sorted(like), np.split(values, ends))}
 
 
-def _round(samples: DataFrame, models: dict, number: int) -> dict:
-    """One epoch in every shard: per metric the averaged weights and the
+def _round(shards: DataFrame, models: dict, number: int) -> dict:
+    """``LOCAL_EPOCHS`` epochs in every shard: per metric the averaged weights and the
     validation loss of the weights that the round began with."""
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        query, shard = pdf["query"].iloc[0], pdf["shard"].iloc[0]
-        cfg, params, lr = models[query]
-        xv, yv, idv = _arrays(pdf[pdf["split"] == "val"])
-        x, y, ids = _arrays(pdf[pdf["split"] == "train"])
-        error = float(np.sum((lstm.predict(params, cfg, xv, idv) - yv) ** 2))
-        params = dict(params)
-        rng = np.random.default_rng(zlib.crc32(f"{cfg.seed}|{query}|{shard}|{number}".encode()))
-        lstm.run_epoch(params, cfg, lstm.Adam(params, lr), x, y, ids, rng)
-        weights = _flat(params)
-        return pd.DataFrame({"query": query, "position": np.arange(-1, len(weights)),
-                             "total": np.concatenate([[error], weights * len(x)]),
-                             "samples": np.concatenate([[yv.size], np.full(len(weights), len(x))])})
-
-    parts = samples.where(F.col("query").isin(list(models))).groupBy("query", "shard").applyInPandas(
-        train, "query string, position int, total double, samples long")
-    exact = F.sum(F.col("total").cast("decimal(28,12)")).cast("double")
-    means = (parts.groupBy("query", "position").agg((exact / F.sum("samples")).alias("mean"))
-             .orderBy("position").toPandas())  # one row per weight of at most three small networks
-    return {q: (_shaped(g["mean"].to_numpy()[1:].astype(float), models[q][1]), float(g["mean"].iloc[0]))
-            for q, g in means.groupby("query")}
-
-
-def fit_global(samples: DataFrame, vocabulary_size: int, units: tuple, epochs: int, seed: int):
+    shared = shards.sparkSession.sparkContext.broadcast(models)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                cfg, params, lr = shared.value[row["query"]]
+                (x, y, ids), (xv, yv, idv) = _unpacked(row["train"]), _unpacked(row["val"])
+                error = float(np.sum((lstm.predict(params, cfg, xv, idv) - yv) ** 2, dtype=float))
+                params = dict(params)
+                rng = np.random.default_rng(zlib.crc32(f"{cfg.seed}|{row['query']}|{row['shard']}|{number}".encode()))
+                adam = lstm.Adam(params, lr)
+                for _ in range(LOCAL_EPOCHS):
+                    lstm.run_epoch(params, cfg, adam, x, y, ids, rng)
+                totals = _flat(params).astype(float) * len(x)
+                parts = [[error], *np.split(totals, range(PART, len(totals), PART))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["query"]] * len(parts)), pa.array(range(len(parts)), pa.int32()),
+                     pa.array([row["shard"]] * len(parts), pa.int32()), pa.array([yv.size, *[len(x)] * (len(parts) - 1)]),
+                     pa.array(parts, pa.list_(pa.float64()))], names=["query", "part", "shard", "samples", "totals"])
+
+    def average(table: pa.Table) -> pa.Table:
+        table = table.sort_by("shard")
+        total = sum(np.array(v.values) for v in table.column("totals"))
+        samples = sum(table.column("samples").to_pylist())
+        return table.slice(0, 1).select(["query", "part"]).append_column("means", pa.array([total / samples if samples else total * np.nan]))
+
+    found = (shards.where(F.col("query").isin(list(models)))
+             .mapInArrow(train, "query string, part int, shard int, samples long, totals array<double>")
+             .groupBy("query", "part").applyInArrow(average, "query string, part int, means array<double>"))
+    means: dict[str, dict] = {}
+    for row in found.collect():  # the weights of at most three networks
+        means.setdefault(row["query"], {})[row["part"]] = row["means"]
+    return {q: (lstm.single_precision(_shaped(np.concatenate([parts[k] for k in range(1, len(parts))]), models[q][1])), parts[0][0])
+            for q, parts in means.items()}
+
+
+def fit_global(shards: DataFrame, vocabulary_size: int, units: tuple, epochs: int, seed: int):
     """Best weights and history per metric. A metric stops after ``epochs``
-    rounds or ten without a lower validation loss; five halve its rate."""
+    epochs or ten without a lower validation loss; five halve its rate."""
     best, history, models = {}, [], {}
-    for row in samples.where("split = 'train'").groupBy("query").count().collect():  # one row per metric
-        batch = lstm.batch_size(min(row["count"], SHARD_SAMPLES))
+    bytes_each = 4 * (INPUT_WIDTH + HORIZON + 1)
+    largest = shards.groupBy("query").agg((F.max(F.length("train")) / bytes_each).cast("int").alias("samples"))
+    for row in largest.where("samples > 0").collect():  # one row per metric
+        batch = lstm.batch_size(row["samples"])
         cfg = lstm.Config(n_features=1, n_outputs=HORIZON, units=units, embed_vocab=vocabulary_size,
                           epochs=epochs, batch=batch, seed=seed)
-        models[row["query"]] = (cfg, lstm.init_params(cfg), cfg.lr)
+        models[row["query"]] = (cfg, lstm.single_precision(lstm.init_params(cfg)), cfg.lr)
         best[row["query"]] = (np.inf, 0, models[row["query"]][1], cfg)
-    for number in range(epochs + 1):  # the last round only measures the weights before it
-        for query, (averaged, loss) in _round(samples, models, number).items():
+    # The last round only measures the weights before it.
+    for number in range(0, epochs + LOCAL_EPOCHS, LOCAL_EPOCHS):
+        for query, (averaged, loss) in _round(shards, models, number).items():
             cfg, params, lr = models[query]
             history.append((query, number, loss, lr))
             # Without validation samples the loss is no number and the latest weights count.
             if number and not loss >= best[query][0]:
                 best[query] = (loss, number, params, cfg)
             waited = number - best[query][1]
-            if waited and waited % cfg.lr_patience == 0:
+            if waited >= cfg.lr_patience and waited % cfg.lr_patience < LOCAL_EPOCHS:
                 lr = max(lr / 2, cfg.min_lr)
             models[query] = (cfg, averaged, lr)
             if waited >= cfg.patience:
@@ -151,12 +195,13 @@ def train_global_models(spark: SparkSession, data_dir: str, units: tuple = (16,
                         seed: int = pooled.DEFAULT_SEED) -> DataFrame:
     """Fit and store one model per metric, and score it per namespace on its
     pooled test samples. Scores, scalers, vocabulary and history are stored too."""
-    samples = stored_pool(spark, data_dir, seed)
+    samples = scaled_pool(spark, data_dir, seed)
+    shards = stored_shards(samples, common.store_path(spark, data_dir, "global_shards"))
     labels = {r["label"]: r["id"] for r in pooled.vocabulary(spark, data_dir).collect()}  # 21 labels
-    fitted, history = fit_global(samples, len(labels), units, epochs, seed)
+    fitted, history = fit_global(shards, len(labels), units, epochs, seed)
     scaler_columns = ["x_mean", "x_scale", "y_mean", "y_scale"]
     scalers = {r["query"]: {c: r[c] for c in scaler_columns}
-               for r in samples.groupBy("query").agg(*[F.first(c).alias(c) for c in scaler_columns]).collect()}
+               for r in spark.read.parquet(common.store_path(spark, data_dir, "global_scalers")).collect()}
     rows = [(FAMILY, None, query, json.dumps({"units": list(units), "seed": seed}),
              lstm.dumps(params, cfg, {"scaler": scalers[query], "vocabulary": labels}))
             for query, (params, cfg) in fitted.items()]
@@ -177,8 +222,7 @@ def score_unseen_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     store = common.store_path(spark, data_dir, "models")
     if not path_exists(spark, f"{store}/family={FAMILY}"):
         train_global_models(spark, data_dir)
-    unseen = common.top_namespaces(spark, data_dir, 21, 25).select("namespace")
-    rows = common.clean(spark, data_dir).join(F.broadcast(unseen), "namespace", "left_semi")
+    rows = common.clean(spark, data_dir, extra=common.among_top(spark, data_dir, 21, 25))
     windows = grid.sliding_windows(grid.gap_fill_linear(grid.resample_mean(rows)))
     models = load_models(spark, store, FAMILY)
     unknown = models.select("query", F.get_json_object("state", f"$.vocabulary['{UNKNOWN_LABEL}']").cast("int").alias("namespace_id"))

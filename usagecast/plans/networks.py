@@ -29,6 +29,8 @@ from usagecast.sources.sinks import path_exists, replace_partitions
 # Layer sizes, and the epochs after which a fit ends if it has not stopped by itself.
 SERIES_UNITS, SERIES_EPOCHS = (16, 8), 50
 MULTI_UNITS, MULTI_EPOCHS = (16, 16), 100
+#: Parts in which series are trained and stored.
+WAVES = 4
 KEYS = ["namespace", "query"]
 SCALER_COLS = ["x_mean", "x_scale", "y_mean", "y_scale"]
 
@@ -62,13 +64,16 @@ def _r2_by_step(y, p):
 
 def series_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled training windows of every top-20 series, built inside each split:
-    x = x_z of rows j..j+11, y = y_z of rows j+12..j+17 (m-17 per split)."""
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    rows = common.clean(spark, data_dir).join(F.broadcast(top), "namespace", "left_semi")
+    x = x_z of rows j..j+11, y = y_z of rows j+12..j+17 (m-17 per split).
+
+    ``version`` is a digest of the series' whole grid.
+    """
+    rows = common.clean(spark, data_dir, extra=common.among_top(spark, data_dir))
     split = grid.chrono_split(grid.lag_one(grid.gap_fill_linear(grid.resample_mean(rows))))
     scaled = scaling.standard_scale(split)
-    return grid.windows(scaled, [*KEYS, "split", *SCALER_COLS], "bucket", "x_z", "y_z",
-                        y_offset=12, origin_offset=11)
+    content = F.sum(F.xxhash64("bucket", "value", "lag_1").cast("decimal(38,0)")).over(Window.partitionBy(*KEYS))
+    return grid.windows(scaled.withColumn("version", content.cast("string")), [*KEYS, "split", *SCALER_COLS, "version"],
+                        "bucket", "x_z", "y_z", y_offset=12, origin_offset=11)
 
 
 def _arrays(pdf: pd.DataFrame):
@@ -98,11 +103,12 @@ def _train_series(pdf: pd.DataFrame) -> pd.DataFrame:
         "smape": [_smape(y_orig, p_orig)], "r2": [_r2_by_step(y_orig, p_orig)],
         "mae_scaled": [float(np.mean(np.abs(ys - pz)))],
         "state": [lstm.dumps(params, cfg, {"scaler": scaler})],
-        "history": [json.dumps(history)], "test_checksum": [float(np.sum(p_orig))]})
+        "history": [json.dumps(history)], "test_checksum": [float(np.sum(p_orig))],
+        "version": [pdf["version"].iloc[0]]})
 
 
-SERIES_OUT = ("namespace string, query string, test_windows long, smape double, r2 double, "
-              "mae_scaled double, state string, history string, test_checksum double")
+SERIES_OUT = ("namespace string, query string, test_windows long, smape double, r2 double, mae_scaled double, "
+              "state string, history string, test_checksum double, version string")
 
 
 def _history_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,22 +120,29 @@ def _history_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
 def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One LSTM per top-20 series: fit, score on test windows, store the model,
     scalers, scores (with summary rows) and validation history; report series
-    too short to score; skip series already trained."""
+    too short to score.
+
+    Series train in waves, and each wave is stored when it ends: a run that is
+    stopped and started again goes on with the series that are left. Series
+    that have a model for their present data are skipped.
+    """
     store = common.store_path(spark, data_dir, "trained_series")
-    windows = series_windows(spark, data_dir)
+    wave = F.pmod(F.xxhash64(*KEYS), F.lit(WAVES)).cast("int")
+    windows = series_windows(spark, data_dir).withColumn("wave", wave)
     if path_exists(spark, store):
-        windows = windows.join(spark.read.parquet(store).select(*KEYS), KEYS, "left_anti")
-    fitted = windows.groupBy(*KEYS).applyInPandas(_train_series, SERIES_OUT)
-    # One partition per series: training a new metric leaves the namespace's other models alone.
-    replace_partitions(fitted, store, KEYS)
-    stored = spark.read.parquet(store)
+        done = spark.read.schema(SERIES_OUT).parquet(store).select(*KEYS, "version")
+        windows = windows.join(F.broadcast(done), [*KEYS, "version"], "left_anti")  # one row per trained series
+    left = common.write_table(windows, common.store_path(spark, data_dir, "series_to_train"), ["wave"])
+    for number in sorted(r.wave for r in left.select("wave").distinct().collect()) or [0]:
+        # One partition per series: its other metrics and other namespaces keep their models.
+        replace_partitions(left.where(F.col("wave") == number).groupBy(*KEYS).applyInPandas(_train_series, SERIES_OUT), store, KEYS)
+    stored = spark.read.schema(SERIES_OUT).parquet(store)
     save_models(stored.select(F.lit("series_lstm").alias("family"), *KEYS,
                               F.lit(json.dumps({"units": list(SERIES_UNITS)})).alias("params"),
                               "state"), common.store_path(spark, data_dir, "models"))
     common.write_table(_history_rows(stored, KEYS), common.store_path(spark, data_dir, "series_history"))
     # Series that have left the top keep their models but are no longer reported.
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    stored = stored.join(F.broadcast(top), "namespace", "left_semi")
+    stored = stored.where(common.among_top(spark, data_dir))
     scores = stored.select(F.lit("series_lstm").alias("model"), *KEYS,
                            F.col("smape").alias("mape"), "r2", F.col("mae_scaled").alias("mae"))
     common.write_table(scoring.scores_cube(scores), common.store_path(spark, data_dir, "series_score_file"))
@@ -291,8 +304,7 @@ NAMESPACE_OUT = ("namespace string, query string, test_windows long, smape doubl
 
 
 def _top_multivariate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    wide = grid.gap_fill_columns(_pivot(spark, data_dir).join(F.broadcast(top), "namespace", "left_semi"), WIDE)
+    wide = grid.gap_fill_columns(_pivot(spark, data_dir).where(common.among_top(spark, data_dir)), WIDE)
     return multivariate_rows(wide)
 
 
@@ -313,12 +325,15 @@ NAMESPACE_FORECASTS = "namespace string, query string, target_ts timestamp_ntz,
 
 def forecast_namespace_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-step forecasts of all three metrics over the whole history of each
-    modelled namespace, from its stored model, beside the actual values."""
-    modelled = train_namespace_models(spark, data_dir).select("namespace").distinct()
-    models = load_models(spark, common.store_path(spark, data_dir, "models"), "multivariate_lstm")
+    top namespace, from its stored model, beside the actual values. Models are
+    trained first where none are stored, and stay as they are otherwise."""
+    store = common.store_path(spark, data_dir, "models")
+    if not path_exists(spark, f"{store}/family=multivariate_lstm"):
+        train_namespace_models(spark, data_dir)
+    models = load_models(spark, store, "multivariate_lstm")
     # The time of a window is that of its first target.
     windows = grid.windows(_top_multivariate_rows(spark, data_dir), ["namespace"], "bucket", "inp", "tgt", origin_offset=INPUT_WIDTH)
-    return (windows.groupBy("namespace").cogroup(models.join(modelled, "namespace", "left_semi").groupBy("namespace"))
+    return (windows.groupBy("namespace").cogroup(models.groupBy("namespace"))
             .applyInPandas(_forecast_namespace, NAMESPACE_FORECASTS))
 
 

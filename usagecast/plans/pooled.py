@@ -40,32 +40,35 @@ def safe_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
                                        F.lit("unseen").alias("role"), "id")))
 
 
-def metric_pool(spark: SparkSession, data_dir: str, metric: str = MEMORY) -> DataFrame:
-    """Sliding-window samples of ``metric`` for every top-20 namespace, each
-    tagged with its vocabulary id: ``namespace, namespace_id, origin_ts, x, y``."""
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    rows = common.clean(spark, data_dir, metrics=[metric]).join(
-        F.broadcast(top), "namespace", "left_semi")
+def sample_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding-window samples of every modelled metric for every top-20
+    namespace, each tagged with its vocabulary id:
+    ``query, namespace, namespace_id, origin_ts, x, y``."""
+    rows = common.clean(spark, data_dir, extra=common.among_top(spark, data_dir))
     samples = grid.sliding_windows(grid.gap_fill_linear(grid.resample_mean(rows)))
-    vocab = pooling.label_vocabulary(top)
-    return pooling.encode_labels(samples, vocab, "namespace", "namespace_id").select(
-        "namespace", "namespace_id", "origin_ts", "x", "y")
+    return pooling.encode_labels(samples, vocabulary(spark, data_dir), "namespace", "namespace_id").select(
+        "query", "namespace", "namespace_id", "origin_ts", "x", "y")
 
 
-def pool_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memory samples of the top 20 namespaces pooled into one set."""
-    return metric_pool(spark, data_dir, MEMORY)
+def interleaved_pools(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The pooled samples of each metric in their interleaved order with split
+    labels, stored once for all jobs that read them."""
+    return common.stored(spark, data_dir, f"pool-{seed}", lambda: pooling.pooled_split(
+        pooling.interleave(sample_pool(spark, data_dir), seed, pools=["query"]), pools=["query"]).drop("draw"))
+
 
+def interleaved_pool(spark: SparkSession, data_dir: str, metric: str = MEMORY, seed: int = DEFAULT_SEED) -> DataFrame:
+    return interleaved_pools(spark, data_dir, seed).where(F.col("query") == metric).drop("query")
 
-def interleaved_pool(spark: SparkSession, data_dir: str, metric: str = MEMORY,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
-    return pooling.pooled_split(pooling.interleave(metric_pool(spark, data_dir, metric), seed))
+
+def pool_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory samples of the top 20 namespaces pooled into one set."""
+    return interleaved_pool(spark, data_dir).select("namespace", "namespace_id", "origin_ts", "x", "y")
 
 
 def interleave_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded order-preserving random merge of the pooled samples."""
-    pool = pooling.interleave(pool_windows(spark, data_dir), DEFAULT_SEED)
-    return pool.select("namespace", "origin_ts", "pos")
+    return interleaved_pool(spark, data_dir).select("namespace", "origin_ts", "pos")
 
 
 def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,8 +148,7 @@ FROM v LEFT JOIN m USING (namespace) LEFT JOIN d USING (namespace)
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series statistics of ``result``, stored as the overview table."""
-    return common.write_table(common.overview(spark, data_dir),
-                              common.store_path(spark, data_dir, "overview"))
+    return common.overview(spark, data_dir)
 
 
 def overview_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,13 +241,8 @@ def series_select(spark: SparkSession, data_dir: str,
 
 
 def top_namespace_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean samples of the three modelled metrics for the top 20 namespaces.
-
-    The top-20 list is bounded by construction, so it is broadcast into a
-    semi join and the fact rows never shuffle for it.
-    """
-    top = common.top_namespaces(spark, data_dir, 1, 20).select("namespace")
-    return common.clean(spark, data_dir).join(F.broadcast(top), "namespace", "left_semi").select(
+    """Clean samples of the three modelled metrics for the top 20 namespaces."""
+    return common.clean(spark, data_dir, extra=common.among_top(spark, data_dir)).select(
         "sample_id", "namespace", "query", "sampled_at", "result")
 
 

@@ -49,8 +49,8 @@ class Series(NamedTuple):
 
 def tree_series(spark: SparkSession, data_dir: str, job: str, max_lag: int, top: int = 3) -> Series:
     """November memory rows of the ``top`` busiest namespaces, numbered in time order and stored."""
-    names = [r.namespace for r in common.top_namespaces(spark, data_dir, 1, top).select("namespace").collect()]
-    rows = common.clean(spark, data_dir, metrics=[MEMORY], extra=(F.month("sampled_at") == 11) & F.col("namespace").isin(names))
+    busiest = common.among_top(spark, data_dir, 1, top)
+    rows = common.clean(spark, data_dir, metrics=[MEMORY], extra=(F.month("sampled_at") == 11) & busiest)
     path = common.store_path(spark, data_dir, f"tree_work/{job}")
     numbered = common.write_table(sequence_rows(rows, ["namespace", "query"], ["sampled_at", "sample_id"], "sampled_at"),
                                   f"{path}/rows")
