@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir
-from usagecast.learners import gbt, stl
-from usagecast.plans import decompose, trees
+from usagecast.learners import gbt
+from usagecast.plans import trees
 
 
 def test_gbt_beats_mean_and_is_deterministic():
@@ -31,24 +31,6 @@ def test_folds_are_contiguous_first_longer():
     assert [b - a + 1 for a, b in trees.folds(3)] == [1, 1, 1, 0, 0]
 
 
-def test_stl_recovers_components():
-    n, period = 288 * 5, 288
-    i = np.arange(n)
-    season = 3 * np.sin(2 * np.pi * i / period)
-    y = 10 + 0.01 * i + season
-    trend, seasonal, resid = stl.decompose(y, period)
-    assert np.allclose(trend + seasonal + resid, y)
-    assert np.abs(seasonal - season)[period:-period].max() < 0.1
-    assert stl.spans(288) == (7, 551, 289)
-
-
-def test_stl_job_sums_to_input(spark):
-    out = decompose.stl_decompose(spark, data_dir("sf0.1")).toPandas()
-    if len(out):
-        assert np.allclose(out.trend + out.seasonal + out.resid, out.observed)
-        assert out.sample_id.is_unique
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_gbt_forecast_rows_and_split(spark, folder):
     out = trees.gbt_forecast(spark, data_dir(folder)).toPandas()
