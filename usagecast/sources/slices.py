@@ -16,15 +16,15 @@ from usagecast.functions.expressions import slice_name
 from usagecast.sources.sinks import replace_table
 
 
-def write_slices(usage: DataFrame, path: str, spread: int = 16) -> None:
+def write_slices(usage: DataFrame, path: str) -> None:
     """Replace the sliced table at ``path`` with the rows of ``usage``.
 
-    Rows are clustered by namespace and a hash of the sample id before the
-    write: each task writes few partition folders, while a namespace holding
-    a large share of the rows is spread over ``spread`` tasks.
+    Rows are brought together by namespace before the write, so a task writes
+    few partition folders. Spark cuts a namespace into as many tasks as its
+    measured size asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    each).
     """
-    salt = F.pmod(F.xxhash64("sample_id"), F.lit(spread))
-    replace_table(usage.repartition("namespace", salt), path, ["namespace"])
+    replace_table(usage.hint("rebalance", "namespace"), path, ["namespace"])
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
