@@ -187,6 +187,43 @@ def test_page_text_leaves_the_template_out(spark):
     assert (texts[7], texts[8], texts[9]) == ("", "", "Only this")
 
 
+@pytest.fixture(scope="module")
+def neutral_pages(spark):
+    """Made-up pages of one host with two templates, no article tag and neutral class names; the text each should have."""
+    words = lambda i, k: " ".join(f"w{i}x{k}y{j}" for j in range(30))
+    rows, want = [], {}
+    for i in range(24):
+        body = [words(i, k) for k in range(1 + i % 4)]
+        inner = "".join(f"<p>{b}</p>" for b in body)
+        if i % 2:
+            html = (f"<body><div class=q1>Home News <b>Contact us today</b></div><div class=q2><h2>Title {i}</h2>{inner}"
+                    "<p>Read more of this every day</p></div><div class=q3>All rights reserved by the owner of this site</div></body>")
+        else:
+            html = (f"<body><div class=z9><div class=z1>Weather and traffic for the whole region</div><div class=z2><h1>Title {i}</h1>{inner}"
+                    "<div class='related-work'><p>Earlier work " + words(i, 9) + "</p></div><p>Before<span class='ad'>Buy " + str(i)
+                    + "</span> after " + words(i, 8) + "</p></div></div><div class=z3>Write to the editors about anything at all</div></body>")
+            body += ["Earlier work " + words(i, 9), "Before after " + words(i, 8)]
+        rows.append((i, f"http://n.example.org/{i}", html, "x"))
+        want[i] = "\n".join([f"Title {i}", *body])
+    return spark.createDataFrame(rows, "page_id long, url string, html string, host string"), want
+
+
+def test_each_template_gets_a_wrapper_that_decides(neutral_pages):
+    pages, want = neutral_pages
+    assert {r.page_id: r.text for r in page_text.main_texts(pages).collect()} == want
+    alone = {r.page_id: page_text.extract(r.html, "?", frozenset()) for r in pages.collect()}
+    assert all("Read more" in alone[i] for i in want if i % 2)
+
+
+def test_odd_markup_never_fails(spark):
+    # Made-up markup: unknown marked sections, very deep and very wide pages.
+    wide = "".join(f"<p>line {i}</p>" for i in range(20_000))
+    pages = [("<p>a</p><![foo[ x > y ]]><p>b</p>", "a\nb"), ("<![if !IE]><p>c</p><![endif]>", "c"), ("<p>d</p><![", "d"),
+             ("<div>" * 30_000 + "deep", "deep"), (wide, "\n".join(f"line {i}" for i in range(20_000)))]
+    rows = spark.createDataFrame([(i, "http://o.example.org/", html) for i, (html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_texts(rows).collect()} == {i: text for i, (_, text) in enumerate(pages)}
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     # Made-up calls: a chain, a circle, malformed arguments, an unknown tool and a repeated call.
     calls = spark.createDataFrame([

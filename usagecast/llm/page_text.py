@@ -1,29 +1,30 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. A few of them are parsed and aligned
-by simple tree matching: nodes whose text is the same on every page belong to
-the template, and slots whose text varies hold content. The result is a small
-wrapper per host, the path of the element that holds the varying prose and the
-constant texts, which is then applied to each page of the host in one pass.
+Pages of one host that are built alike share a template. One page of each
+template is the reference; every other page is aligned with it by simple tree
+matching. Nodes that say the same on most pages belong to the template, and
+slots whose text varies hold content. The result is a small wrapper per
+template, the path of the element that holds the varying prose and the
+constant texts, which is then applied to each page in one pass.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagecast.llm import texts as tx
 from usagecast.llm.storage import Workspace
 
-#: Pages aligned per host, those with the smallest hash of page_id, and the
-#: longest run of siblings compared in an alignment.
-REFERENCE_PAGES = 4
-MAX_SIBLINGS = 60
+#: Pages other than the reference that a template needs, and the share of them that must repeat a text.
+LEAST_PAGES, REPEATED = 2, 0.5
 
 #: Elements that never hold article text.
 SKIPPED = frozenset("head script style noscript template iframe svg canvas nav footer aside form button select "
@@ -31,23 +32,33 @@ SKIPPED = frozenset("head script style noscript template iframe svg canvas nav f
 #: Elements that start and end a block of text; others are part of the line.
 BLOCKS = frozenset("html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody "
                    "tfoot tr td th caption blockquote pre figure figcaption address details summary hr center".split())
+#: Levels that appear in an element's path; deeper elements share that of the last.
+NAMED_LEVELS = 50
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element opening here ends an open one of these, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that mark boilerplate.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|"
-                   r"notice|notices|comment|comments|sidebar|menu|nav|navbar|navigation|breadcrumb|breadcrumbs|footer|share|social|"
-                   r"related|newsletter|subscribe|subscription|popup|modal|login|signup|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names of boilerplate in class, id or role: each part is one of these words, and one says what it is.
+MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices comment "
+                  "comments sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share social related newsletter subscribe "
+                  "subscription popup modal login signup toolbar complementary contentinfo".split())
+WITH_MARKS = frozenset("site page main top bottom left right box bar block container wrapper slot list links link posts section form "
+                       "area inner outer global".split())
+
+
+def _is_boilerplate(names: str) -> bool:
+    parts = (re.split("[-_]+", name) for name in names.lower().split())
+    return any(MARKS.intersection(p) and MARKS.union(WITH_MARKS).issuperset(p) for p in parts)
 
 
 class Node:
     """A block element: its path, its own lines of text and its children in page order."""
 
-    __slots__ = ("name", "path", "items", "skipped", "links")
+    __slots__ = ("name", "path", "items", "skipped", "inline", "links")
 
     def __init__(self, name: str, path: str, skipped: bool):
         self.name, self.path, self.skipped = name, path, skipped
+        self.inline = name not in BLOCKS and name not in SKIPPED
         self.items: list[Node | str] = []
         self.links = 0
 
@@ -78,27 +89,28 @@ class _Builder(HTMLParser):
             self.line.append(" ")
         elif tag == "a":
             self.in_link = True
-        if tag not in BLOCKS and tag not in SKIPPED:
+        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        skipped = tag in SKIPPED or tag not in ("html", "body", "main", "article") and _is_boilerplate(marks)
+        if tag not in BLOCKS and not skipped or tag in VOID and tag not in BLOCKS:
             return
         self._flush()
-        ends = CLOSES.get(tag, set()) | {"p"}
+        ends = CLOSES.get(tag, set()) | {"p"} if tag in BLOCKS or tag in SKIPPED else ()
         while len(self.open) > 1 and self.open[-1].name in ends:
             self.open.pop()
         if tag in VOID:
             self.open[-1].items.append(Node(tag, "", False))
             return
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         label = tag + "." + marks.split()[0] if marks.strip() else tag
         above = self.open[-1]
-        node = Node(tag, f"{above.path}/{label}", above.skipped or tag in SKIPPED or (
-            tag not in ("html", "body", "main", "article") and bool(MARKS.search(marks))))
+        path = f"{above.path}/{label}" if len(self.open) <= NAMED_LEVELS else above.path
+        node = Node(tag, path, above.skipped or skipped)
         above.items.append(node)
         self.open.append(node)
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = False
-        if tag not in BLOCKS and tag not in SKIPPED:
+        if tag not in BLOCKS and all(node.name != tag for node in self.open[1:]):
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].name == tag:
@@ -106,6 +118,11 @@ class _Builder(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Skip `<![name[ ... ]]>`, whatever its name."""
+        end = re.compile(r"\]\s*\]\s*>").search(self.rawdata, i) or re.compile(">").search(self.rawdata, i)
+        return end.end() if end else len(self.rawdata)
+
     def handle_data(self, data):
         if self.open[-1].skipped:
             return
@@ -123,142 +140,220 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving match of two trees."""
-    if a.path != b.path:
-        return 0, []
-    left, right = a.children()[:MAX_SIBLINGS], b.children()[:MAX_SIBLINGS]
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = match_trees(x, y) if x.path == y.path else (0, [])
-            best[i][j] = max((best[i - 1][j][0], "up"), (best[i][j - 1][0], "left"),
-                             (best[i - 1][j - 1][0] + size, pairs) if size else (-1, ""), key=lambda o: o[0])
-    i, j, found = len(left), len(right), [(a, b)]
-    while i and j:
-        _, step = best[i][j]
-        if isinstance(step, list):
-            found.extend(step)
-            i, j = i - 1, j - 1
-        elif step == "up":
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1][0], found
-
-
-def _prose(node: Node, constant: frozenset[str] = frozenset()) -> Counter:
-    """Characters of varying text outside links below each element, by path."""
-    total: Counter = Counter()
+def _aligned(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
+    """The longest order-preserving match of two lists of siblings.
+
+    Of a path with more siblings on one page, the first and the last ones are
+    matched, so that further paragraphs in the middle do no harm.
+    """
+    places: dict[str, tuple[list[int], list[int]]] = {}
+    for side, nodes in enumerate((left, right)):
+        for k, node in enumerate(nodes):
+            places.setdefault(node.path, ([], []))[side].append(k)
+    pairs = []
+    for a, b in places.values():
+        size = min(len(a), len(b))
+        head = size - size // 2
+        pairs += [*zip(a[:head], b[:head]), *zip(a[len(a) - size + head:], b[len(b) - size + head:])]
+    pairs.sort()
+    # Longest increasing run of places on the right.
+    ends: list[int] = []
+    last, before = [], [-1] * len(pairs)
+    for k, (_, place) in enumerate(pairs):
+        at = bisect_left(ends, place)
+        before[k] = last[at - 1] if at else -1
+        ends[at:at + 1], last[at:at + 1] = [place], [k]
+    found, k = [], last[-1] if last else -1
+    while k >= 0:
+        found.append((left[pairs[k][0]], right[pairs[k][1]]))
+        k = before[k]
+    return found
+
+
+def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: nodes that take the same place in two trees.
+
+    Roots match when their paths are equal; then their children are aligned
+    in order, and so on level by level.
+    """
+    found, waiting = [], [(a, b)] if a.path == b.path else []
+    while waiting:
+        x, y = waiting.pop()
+        found.append((x, y))
+        waiting.extend(_aligned(x.children(), y.children()))
+    return found
 
-    def walk(n: Node) -> int:
-        text = n.text()
-        size = 0 if n.skipped or text in constant else max(len(text) - 2 * n.links, 0)
-        size += sum(map(walk, n.children()))
-        total[n.path] += size
-        return size
 
-    walk(node)
+def _prose(root: Node, constant: frozenset[str] = frozenset()) -> Counter:
+    """Characters of varying text outside links below each element, by path."""
+    total, order = Counter(), [(root, None)]
+    for node, _ in order:
+        order.extend((child, node) for child in node.children())
+    size = {}
+    for node, above in reversed(order):
+        text = node.text()
+        own = 0 if node.skipped or text in constant else max(len(text) - 2 * node.links, 0)
+        size[id(node)] = size.get(id(node), 0) + own
+        total[node.path] += size[id(node)]
+        size[id(above)] = size.get(id(above), 0) + size[id(node)]
     return total
 
 
 def _content_path(weight: Counter) -> str:
-    """The deepest element that still holds nearly all prose; an article or main element when there is one."""
-    named = [p for p in weight if re.search(r"/(article|main)[^/]*$", p) and weight[p] > 0]
-    if named:
-        return max(named, key=lambda p: (weight[p], p.count("/")))
+    """The deepest element that still holds nearly all varying prose and its headline.
+
+    For an article or main element, half of the prose is enough.
+    """
+    below: dict[str, list[str]] = {}
+    for path in weight:
+        if path:
+            below.setdefault(path.rpartition("/")[0], []).append(path)
     path = ""
     while True:
-        below = [p for p in weight if p.startswith(f"{path}/") and "/" not in p[len(path) + 1:] and weight[p] >= 0.8 * weight[path] > 0]
-        if not below or re.search(r"/(p|li|h\d|td|blockquote|pre)[^/]*$", below[0]):
+        inner = below.get(path, [])
+        share = lambda p: weight[p] / (0.5 if re.search(r"/(article|main)[^/]*$", p) else 0.8)
+        best = max(inner, key=share, default="")
+        if not best or share(best) < weight[path] or not weight[path] or re.search(r"/(p|li|h\d|td|blockquote|pre)[^/]*$", best) or (
+                any(re.search(r"/h[1-3][^/]*$", p) and weight[p] for p in inner)):
             return path
-        path = below[0]
+        path = best
 
 
-def induce_wrapper(pages: list[str]) -> tuple[str, list[str]]:
-    """Path of the content element and constant texts of one host's pages."""
-    trees = [parse(p) for p in pages]
-    constant: Counter = Counter()
-    for other in trees[1:]:
-        same = {a.text() for a, b in match_trees(trees[0], other)[1] if a.text() == b.text()}
-        constant.update(same - {""})
-    # With two pages a shared text may be chance; the template repeats it on all.
-    fixed = frozenset(t for t, n in constant.items() if n == len(trees) - 1 and len(trees) > 2)
-    if 2 * sum(map(len, fixed)) > _prose(trees[0])[""]:
-        fixed = frozenset()  # copies of one article, not its template
-    weight = sum((_prose(t, fixed) for t in trees), Counter())
-    return _content_path(weight), sorted(fixed)
+class Induction:
+    """What the pages of one template have in common with its reference page."""
 
+    def __init__(self, reference: str):
+        self.tree, self.pages = parse(reference), 0
+        self.repeated: Counter = Counter()
+        self.weight: Counter = Counter()
 
-def extract(html: str, path: str, constant: frozenset[str]) -> str:
-    """Blocks of the content element, one per line; a page that lacks it is judged alone."""
-    root, blocks = parse(html), []
-
-    def walk(node: Node, inside: bool) -> None:
-        inside = inside or node.path == path
-        if node.skipped:
+    def add(self, html: str) -> None:
+        """Align a page. Near copies of the reference page say nothing about the template."""
+        page = parse(html)
+        same = {a.text() for a, b in match_trees(self.tree, page) if a.text() == b.text() and not a.skipped} - {""}
+        varying = _prose(page, frozenset(same))
+        if 10 * varying[""] <= _prose(page)[""]:
             return
-        line: list[str] = []
-        for item in [*node.items, None]:
-            if isinstance(item, str):
-                line.append(item)
-                continue
-            text = " ".join("".join(line).split())
-            if inside and text and text not in constant:
-                blocks.append(text)
-            line = []
-            if item is not None:
-                walk(item, inside)
-
-    walk(root, False)
-    if not blocks:
-        path, constant = _content_path(_prose(root)), frozenset()
-        walk(root, False)
-    return "\n".join(blocks)
-
-
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host: host, content path and constant texts."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = (pages.where("html is not null").select(_host().alias("host"), "page_id")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= REFERENCE_PAGES))
-    # A handful of ids per host: written so that the join sees their true size.
-    chosen = Workspace(pages.sparkSession).store(chosen.select("host", F.col("page_id").alias("chosen")), "references")
-    found = pages.join(chosen, F.col("page_id") == F.col("chosen")).groupBy("host").agg(
-        F.sort_array(F.collect_set(F.struct("page_id", "html"))).alias("pages"))
+        self.pages += 1
+        self.repeated.update(same)
+        self.weight.update(varying)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                path, constant = induce_wrapper([p["html"] for p in row["pages"]][:REFERENCE_PAGES])
-                yield pa.RecordBatch.from_pylist([{"host": row["host"], "path": path, "constant": constant}], pa.schema(
-                    [("host", pa.string()), ("path", pa.string()), ("constant", pa.list_(pa.string()))]))
 
-    return found.mapInArrow(run, "host string, path string, constant array<string>")
+def template_wrappers(pages: DataFrame, references: DataFrame) -> DataFrame:
+    """One row per template: its content path and constant texts, from all its pages.
 
+    Tasks send one small row per template and text, which are added up.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, Induction] = {}
+        for part, _ in tx.slices(batches, "html"):
+            for key, html, reference in zip(*(part.column(c).to_pylist() for c in ("template", "html", "reference"))):
+                if key not in found:
+                    if len(found) == OPEN_TEMPLATES:
+                        yield from _counts(found)
+                        found = {}
+                    found[key] = Induction(reference)
+                found[key].add(html or "")
+        yield from _counts(found)
+
+    counts = pages.join(references, "template").select("template", "html", "reference").mapInArrow(
+        run, "template long, kind string, name string, n long").groupBy("template", "kind", "name").agg(F.sum("n").alias("n"))
+    total = counts.where("kind = 'pages'").select("template", F.col("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    kept = counts.join(total, "template").where((F.col("kind") == "path") | (F.col("kind") == "text") & (F.col("n") >= REPEATED * F.col("pages")))
+    return kept.groupBy("template").agg(
+        F.collect_list(F.when(F.col("kind") == "text", F.col("name"))).alias("constant"),
+        F.map_from_entries(F.collect_list(F.when(F.col("kind") == "path", F.struct("name", "n")))).alias("weight"))
+
+
+#: Templates that a task keeps at once before it sends their counts.
+OPEN_TEMPLATES = 200
+
+
+def _counts(found: dict[int, Induction]) -> Iterator[pa.RecordBatch]:
+    for key, seen in found.items():
+        rows = [("pages", "", seen.pages), *(("text", t, n) for t, n in seen.repeated.items()),
+                *(("path", p, n) for p, n in seen.weight.items() if n)]
+        kind, name, n = zip(*rows)
+        yield pa.RecordBatch.from_arrays([pa.array([key] * len(rows)), pa.array(kind), pa.array(name), pa.array(n, pa.int64())],
+                                         names=["template", "kind", "name", "n"])
 
-def _host() -> F.Column:
+
+def extract(html: str, path: str, constant: frozenset[str]) -> str:
+    """Blocks of the content element, one per line; a page that lacks it is judged alone."""
+    root = parse(html)
+    blocks = _blocks(root, path, constant)
+    return "\n".join(blocks or _blocks(root, _content_path(_prose(root)), frozenset()))
+
+
+def _blocks(root: Node, path: str, constant: frozenset[str]) -> list[str]:
+    """Texts below the elements at `path`, in page order, without the constant ones."""
+    blocks, line = [], []
+    waiting: list[tuple[Node | str | None, bool]] = [(root, False)]
+
+    def end_line(inside: bool) -> None:
+        text = " ".join("".join(line).split())
+        if inside and text and text not in constant:
+            blocks.append(text)
+        line.clear()
+
+    while waiting:
+        item, inside = waiting.pop()
+        if isinstance(item, str):
+            line.append(item)
+        elif item is None:
+            end_line(inside)
+        elif not item.skipped:
+            # A block ends the line before it, in the element around it, and its own last line.
+            within = inside or item.path == path
+            waiting.append((None, within))
+            for part in reversed(item.items):
+                if isinstance(part, Node) and part.inline:
+                    continue
+                waiting.append((part, within))
+                if isinstance(part, Node):
+                    waiting.append((None, within))
+    return blocks
+
+
+def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def _template() -> Column:
+    """Pages of a host whose larger elements have the same classes, numbers aside, are built alike."""
+    names = F.regexp_extract_all(F.lower("html"), F.lit(
+        r"<(?:div|section|main|header|aside|nav|footer|article)\b[^<>]*?\bclass\s*=\s*[\"']?([\w-]+)"), 1)
+    return F.xxhash64(_host(), F.array_sort(F.array_distinct(F.transform(names, lambda n: F.regexp_replace(n, "[0-9]+", "")))))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text) with each page's article text.
 
     A null or empty page, or one without prose, has an empty text. Pages
-    without a usable URL share one wrapper. Repeated rows stay.
+    without a usable URL count as one host. A template with fewer than
+    LEAST_PAGES other pages has no wrapper, and its pages are judged alone.
+    Repeated rows stay; other columns are ignored.
     """
-    wrappers = Workspace(pages.sparkSession).store(host_wrappers(pages), "wrappers")
-    rows = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left").select(
-        "page_id", "url", "html", "path", "constant")
+    work = Workspace(pages.sparkSession)
+    rows = pages.select("page_id", "url", "html").withColumn("template", _template())
+    chosen = rows.where("html is not null").groupBy("template").agg(F.min_by("html", F.struct(F.xxhash64("page_id"), F.length("html"))).alias("reference"))
+    wrappers = work.store(template_wrappers(rows, work.store(chosen, "references")), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [extract(html or "", path or "", frozenset(constant or ())) for html, path, constant in
-                     zip(*(batch.column(c).to_pylist() for c in ("html", "path", "constant")))]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+        paths: dict[int, tuple[str, frozenset[str]]] = {}
+        for part, _ in tx.slices(batches, "html"):
+            texts = []
+            for html, key, weight, constant in zip(*(part.column(c).to_pylist() for c in ("html", "template", "weight", "constant"))):
+                if key not in paths:
+                    if len(paths) == OPEN_TEMPLATES:
+                        paths.clear()
+                    paths[key] = _content_path(Counter(dict(weight or ()))), frozenset(constant or ())
+                texts.append(extract(html or "", *paths[key]))
+            yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    return rows.mapInArrow(run, "page_id long, url string, text string")
+    return rows.join(wrappers, "template", "left").select("page_id", "url", "html", "template", "weight", "constant").mapInArrow(
+        run, "page_id long, url string, text string")
 
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
