@@ -239,7 +239,7 @@ class Induction:
         self.weight.update(varying)
 
 
-def template_wrappers(pages: DataFrame, references: DataFrame) -> DataFrame:
+def template_wrappers(pages: DataFrame, references: DataFrame, work: Workspace) -> DataFrame:
     """One row per template: its content path and constant texts, from all its pages.
 
     Tasks send one small row per template and text, which are added up.
@@ -258,6 +258,7 @@ def template_wrappers(pages: DataFrame, references: DataFrame) -> DataFrame:
 
     counts = pages.join(references, "template").select("template", "html", "reference").mapInArrow(
         run, "template long, kind string, name string, n long").groupBy("template", "kind", "name").agg(F.sum("n").alias("n"))
+    counts = work.store(counts, "counts")  # read twice below
     total = counts.where("kind = 'pages'").select("template", F.col("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     kept = counts.join(total, "template").where((F.col("kind") == "path") | (F.col("kind") == "text") & (F.col("n") >= REPEATED * F.col("pages")))
     return kept.groupBy("template").agg(
@@ -337,7 +338,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     work = Workspace(pages.sparkSession)
     rows = pages.select("page_id", "url", "html").withColumn("template", _template())
     chosen = rows.where("html is not null").groupBy("template").agg(F.min_by("html", F.struct(F.xxhash64("page_id"), F.length("html"))).alias("reference"))
-    wrappers = work.store(template_wrappers(rows, work.store(chosen, "references")), "wrappers")
+    wrappers = work.store(template_wrappers(rows, work.store(chosen, "references"), work), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths: dict[int, tuple[str, frozenset[str]]] = {}
