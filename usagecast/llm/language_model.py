@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,26 +169,32 @@ class KatzModel:
         return 1 - (taken or 0.0) / (self.unigrams.rare_total + 1)
 
     def _pair_scores(self, docs: DataFrame, shared) -> DataFrame:
-        """Partial scores of levels 2 and 1, one row per document and partition."""
+        """Partial scores of levels 2 and 1, a row or a few per document.
+
+        The pairs of many documents ask each partition of the pair table
+        together, and the answers to one such request are added up in one task.
+        """
         parts = self.parts
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            u = shared.value[0]
-            for ids, pair, owner in _gathered(batches, u):
+            u, task = shared.value[0], TaskContext.get().partitionId()
+            for number, (ids, pair, owner) in enumerate(_gathered(batches, u)):
+                request = pa.array([(task << 32) + number])
                 part = _part(pair, parts)
                 order = np.lexsort((owner, pair, part))
                 pair, owner, edge = pair[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1))
                 for p in np.flatnonzero(np.diff(edge)):
                     a, b = edge[p], edge[p + 1]
                     used, local = np.unique(owner[a:b], return_inverse=True)
-                    yield _block(int(p), 1, b - a, _pack(np.diff(pair[a:b], prepend=0), "<i8"), _pack(local, "<u4"), ids[used])
+                    block = _block(int(p), 1, b - a, _pack(np.diff(pair[a:b], prepend=0), "<i8"), _pack(local, "<u4"), ids[used])
+                    yield block.append_column("request", request)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             u, factor, backoff = shared.value
             at, keys, counts = None, np.empty(0, np.int64), np.empty(0, np.int64)
             for batch in batches:
                 for i in range(batch.num_rows):
-                    part, kind, n, one, two, ids = (batch.column(c)[i] for c in range(6))
+                    part, kind, n, one, two, ids, request = (batch.column(c)[i] for c in range(7))
                     part, n = part.as_py(), n.as_py()
                     pair = np.cumsum(_unpack(one.as_py(), "<i8", n))
                     if kind.as_py() == 0:
@@ -204,11 +211,20 @@ class KatzModel:
                     p = np.where(count > 0, seen, backoff[0][history] * u.probability[token])
                     ids = ids.values
                     total = np.bincount(_unpack(two.as_py(), "<u4", n), np.log10(p), len(ids))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(total)], names=["doc_id", "score"])
-
-        asked = docs.select("doc_id", "text").mapInArrow(ask, _BLOCK)
-        return (self.pairs.unionByName(asked).repartition(parts, "part").sortWithinPartitions("part", "kind")
-                .mapInArrow(answer, "doc_id long, score double"))
+                    edge = pa.array([0, len(ids)], pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([request.as_py()]), pa.ListArray.from_arrays(edge, ids), pa.ListArray.from_arrays(edge, pa.array(total))],
+                        names=["request", "doc_id", "score"])
+
+        def added(answers: pa.Table) -> pa.Table:
+            flat = pa.table({c: answers.column(c).combine_chunks().flatten() for c in ("doc_id", "score")})
+            return flat.group_by("doc_id").aggregate([("score", "sum")]).rename_columns(["doc_id", "score"])
+
+        asked = docs.select("doc_id", "text").mapInArrow(ask, f"{_BLOCK}, request long")
+        return (self.pairs.withColumn("request", F.lit(None).cast("long")).unionByName(asked)
+                .repartition(parts, "part").sortWithinPartitions("part", "kind")
+                .mapInArrow(answer, "request long, doc_id array<long>, score array<double>")
+                .groupBy("request").applyInArrow(added, "doc_id long, score double"))
 
 
 _BLOCK = "part int, kind int, n long, pairs binary, values binary, ids array<long>"
