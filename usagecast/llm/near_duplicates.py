@@ -4,9 +4,8 @@ One hash pass fills all signature bins; empty bins borrow from filled ones by
 an optimal densification, so short texts get full signatures. Bins are banded
 into buckets, and a bucket proposes a star of pairs (one centre, every other
 member) instead of all pairs. Each proposed pair is confirmed on the full
-shingle sets. Buckets that still hold several groups get new centres and finer
-sub-buckets until a pass finds no further link. What is left is searched in
-full: small rests pair by pair, crowded buckets by the shingles they share.
+shingle sets. Buckets that still hold several groups are then searched in full: small
+rests pair by pair, crowded buckets by the shingles they share.
 """
 
 from __future__ import annotations
@@ -111,9 +110,7 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
     # Equal sets are one node: thousands of exact copies cost one candidate.
     nodes = work.store(usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
                                                            F.first("n_shingles").alias("size")), "nodes")
-    members = nodes.select(F.col("node").alias("id"), "size", F.posexplode("bands").alias("band", "key"),
-                           F.element_at("bands", F.col("band") % BANDS + 1).alias("other"))
-    members = members.select("id", "size", "key", F.xxhash64("key", "other").alias("sub"))
+    members = nodes.select(F.col("node").alias("id"), "size", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("centre")).where("size > 1")
     members = work.store(members.join(shared.select("key", "centre"), "key"), "members")
     texts = work.store(docs.select(F.col("doc_id").alias("id"), F.col("text").alias("body"))
@@ -121,16 +118,7 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
 
     tested = work.store(members.where("centre <> id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs-0")
     links = work.store(_confirmed(tested, texts, width, similarity), "links-0")
-    groups, step = connected_components(links, work, "groups-0"), 1
-    while True:
-        open_pairs = _open_pairs(members, groups, step).join(tested, ["a", "b"], "left_anti")
-        pairs = work.store(open_pairs, f"pairs-{step}")
-        found = work.store(_confirmed(pairs, texts, width, similarity), f"links-{step}")
-        tested = tested.union(pairs)
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        groups, step = connected_components(links, work, f"groups-{step}"), step + 1
+    groups = connected_components(links, work, "groups-0")
     rest = _remaining_pairs(members, groups, texts, work, width, similarity).join(tested, ["a", "b"], "left_anti")
     found = work.store(_confirmed(work.store(rest, "pairs-rest"), texts, width, similarity), "links-rest")
     if not found.isEmpty():
@@ -146,20 +134,6 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: fl
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, step: int) -> DataFrame:
-    """New stars in buckets that hold several groups, centred by a fresh random order."""
-    rows = members.join(groups, "id", "left").select(
-        "id", "key", "sub", F.coalesce("component", "id").alias("component"))
-    stars = []
-    for bucket in (["key"], ["key", "sub"]):
-        order = F.struct(F.xxhash64("id", *bucket, F.lit(step)), F.col("id").alias("id"), F.col("component").alias("component"))
-        centres = rows.groupBy(*bucket).agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.min(order).alias("centre")).where("low < high").select(*bucket, "centre")
-        stars.append(rows.join(centres, bucket).where("component <> centre.component")
-                     .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
-    return stars[0].union(stars[1]).distinct()
-
-
 def _remaining_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, work: Workspace, width: int,
                      similarity: float) -> DataFrame:
     """Pairs (a, b) whose links complete the groups of every bucket.
