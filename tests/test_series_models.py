@@ -21,6 +21,7 @@ def samples(changed=None):
 @pytest.fixture
 def telemetry(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(networks, "SERIES_EPOCHS", 2)
+    monkeypatch.setattr(networks, "WAVE_SERIES", 4)
     spark.createDataFrame(samples(), SCHEMA).write.parquet(f"{tmp_path}/usage_samples.parquet")
     return str(tmp_path)
 

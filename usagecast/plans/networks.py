@@ -29,8 +29,8 @@ from usagecast.sources.sinks import path_exists, replace_partitions
 # Layer sizes, and the epochs after which a fit ends if it has not stopped by itself.
 SERIES_UNITS, SERIES_EPOCHS = (16, 8), 50
 MULTI_UNITS, MULTI_EPOCHS = (16, 16), 100
-#: Parts in which series are trained and stored.
-WAVES = 4
+#: Series that are trained together and then stored.
+WAVE_SERIES = 16
 KEYS = ["namespace", "query"]
 SCALER_COLS = ["x_mean", "x_scale", "y_mean", "y_scale"]
 
@@ -122,20 +122,25 @@ def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     scalers, scores (with summary rows) and validation history; report series
     too short to score.
 
-    Series train in waves, and each wave is stored when it ends: a run that is
-    stopped and started again goes on with the series that are left. Series
+    Series train in waves, the longest first, and each wave is stored when it
+    ends: a run that is stopped and started again goes on with the series that
+    are left. Series
     that have a model for their present data are skipped.
     """
     store = common.store_path(spark, data_dir, "trained_series")
-    wave = F.pmod(F.xxhash64(*KEYS), F.lit(WAVES)).cast("int")
-    windows = series_windows(spark, data_dir).withColumn("wave", wave)
+    windows = series_windows(spark, data_dir)
     if path_exists(spark, store):
         done = spark.read.schema(SERIES_OUT).parquet(store).select(*KEYS, "version")
         windows = windows.join(F.broadcast(done), [*KEYS, "version"], "left_anti")  # one row per trained series
-    left = common.write_table(windows, common.store_path(spark, data_dir, "series_to_train"), ["wave"])
-    for number in sorted(r.wave for r in left.select("wave").distinct().collect()) or [0]:
+    left = common.write_table(windows, common.store_path(spark, data_dir, "series_to_train"))
+    # At most 60 series: like lengths train side by side, each in a task of its own.
+    longest = [(r.namespace, r.query) for r in left.groupBy(*KEYS).count().orderBy(F.desc("count"), *KEYS).collect()]
+    for start in range(0, max(len(longest), 1), WAVE_SERIES):
+        wave = [(slot, *key) for slot, key in enumerate(longest[start:start + WAVE_SERIES])]
+        slots = spark.createDataFrame(wave, "slot int, namespace string, query string")
+        ready = left.join(F.broadcast(slots), KEYS).repartitionByRange(max(len(wave), 1), "slot")
         # One partition per series: its other metrics and other namespaces keep their models.
-        replace_partitions(left.where(F.col("wave") == number).groupBy(*KEYS).applyInPandas(_train_series, SERIES_OUT), store, KEYS)
+        replace_partitions(ready.groupBy("slot", *KEYS).applyInPandas(_train_series, SERIES_OUT), store, KEYS)
     stored = spark.read.schema(SERIES_OUT).parquet(store)
     save_models(stored.select(F.lit("series_lstm").alias("family"), *KEYS,
                               F.lit(json.dumps({"units": list(SERIES_UNITS)})).alias("params"),
