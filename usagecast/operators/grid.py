@@ -11,8 +11,9 @@ task. Windows that share the same series partitioning reuse one exchange.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagecast.constants import (BUCKET_MINUTES, HORIZON, INPUT_WIDTH, MODELLED_METRICS,
@@ -20,6 +21,14 @@ from usagecast.constants import (BUCKET_MINUTES, HORIZON, INPUT_WIDTH, MODELLED_
 from usagecast.functions.expressions import bucket_index, bucket_start, split_label, usable
 
 
+#: Positions of a series that one group of a window holds.
+BLOCK_ROWS = 4096
+
+
+def _block(order: str) -> Column:
+    return F.floor(F.col(order) / BLOCK_ROWS).cast("long")
+
+
 def resample_mean(clean: DataFrame, keys: Sequence[str] = ("namespace", "query"),
                   ts: str = "sampled_at", value: str = "result",
                   minutes: int = BUCKET_MINUTES) -> DataFrame:
@@ -77,39 +86,60 @@ def gap_fill_columns(wide: DataFrame, columns: Sequence[str], key: str = "namesp
     Bucket values are the means of each column's non-NULL values. The grid
     runs from the first to the last bucket holding any value. Per column,
     interior gaps are interpolated by bucket position, leading NULLs stay and
-    trailing NULLs take the last known value. Known neighbours come from
-    running ``last(ignorenulls)`` frames in ascending and descending order,
-    which are linear, never from frames that reach to the partition end.
+    trailing NULLs take the last known value.
+
+    Known neighbours are looked up between non-empty buckets, one block of
+    time after the other: a block also gets what is known right before and
+    after it. Empty buckets are added last, so no task sorts or holds them.
+
+    Output: ``key, bucket, ts``, the columns, ``last_bucket`` of the key and
+    ``complete_from``, the first bucket with a value in every column (NULL if
+    there is none).
     """
-    b = bucket_index("ts", minutes).alias("bucket")
-    bucketed = (wide.groupBy(key, b).agg(*[F.avg(c).alias(c) for c in columns])
+    bucketed = (wide.groupBy(key, bucket_index("ts", minutes).alias("bucket"))
+                .agg(*[F.avg(c).alias(c) for c in columns])
                 .where(F.greatest(*[F.col(c).isNotNull() for c in columns])))
-    w = Window.partitionBy(key).orderBy("bucket")
-    nxt = bucketed.withColumn("_next_bucket", F.lead("bucket").over(w))
+    known = [F.when(F.col(c).isNotNull(), F.struct("bucket", F.col(c).alias("value"))).alias(f"_{c}") for c in columns]
+    rows = bucketed.select(key, _block("bucket").alias("_block"), "bucket", *known)
+
+    blocks = rows.groupBy(key, "_block").agg(
+        F.min("bucket").alias("_first"), F.max("bucket").alias("_last"),
+        *[f(f"_{c}").alias(f"_{name}_{c}") for c in columns for name, f in (("first", F.min), ("last", F.max))])
+    whole, order = Window.partitionBy(key), Window.partitionBy(key).orderBy("_block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = [F.min(f"_first_{c}").over(whole)["bucket"] for c in columns]
+    span = F.struct(F.when(reduce(Column.__and__, [s.isNotNull() for s in starts]), F.array_max(F.array(*starts)))
+                    .alias("complete_from"), F.max("_last").over(whole).alias("last_bucket"))
+    before = F.struct((F.col("_block") * BLOCK_ROWS - 1).alias("bucket"), span.alias("_span"),
+                      *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_{c}") for c in columns])
+    after = F.struct(F.lead("_first").over(order).alias("bucket"), span.alias("_span"),
+                     *[F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_{c}") for c in columns])
+    edges = (blocks.select(key, "_block", before.alias("_before"), after.alias("_after"))
+             .select(key, "_block", F.inline(F.array("_before", "_after"))).where("bucket is not null"))
+
+    both = rows.unionByName(edges, allowMissingColumns=True)
+    up = Window.partitionBy(key, "_block").orderBy("bucket")
+    down = Window.partitionBy(key, "_block").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = up.rowsBetween(Window.unboundedPreceding, 0)
+    found = both.select(key, "_block", "bucket", "_span", *[f"_{c}" for c in columns],
+                        *[F.last(f"_{c}", ignorenulls=True).over(down).alias(f"_next_{c}") for c in columns])
+    found = found.select(key, "_block", "bucket", *[f"_{c}" for c in columns], *[f"_next_{c}" for c in columns],
+                         F.lead("bucket").over(up).alias("_next_bucket"), F.last("_span", ignorenulls=True).over(so_far).alias("_span"),
+                         *[F.last(f"_{c}", ignorenulls=True).over(so_far).alias(f"_prev_{c}") for c in columns])
     gap = F.coalesce(F.col("_next_bucket") - F.col("bucket"), F.lit(1))
-    grid = (nxt.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), gap - 1)))
-            .select(key, (F.col("bucket") + F.col("_i")).alias("bucket"),
-                    *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in columns]))
-    up = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(key).orderBy(F.col("bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    known = grid
-    for c in columns:
-        known_bucket = F.when(F.col(c).isNotNull(), F.col("bucket"))
-        known = (known
-                 .withColumn(f"_pv_{c}", F.last(c, ignorenulls=True).over(up))
-                 .withColumn(f"_pb_{c}", F.last(known_bucket, ignorenulls=True).over(up))
-                 .withColumn(f"_nv_{c}", F.last(c, ignorenulls=True).over(down))
-                 .withColumn(f"_nb_{c}", F.last(known_bucket, ignorenulls=True).over(down)))
+    steps = found.where(_block("bucket") == F.col("_block")).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0).cast("long"), gap - 1)))
+    bucket = F.col("bucket") + F.col("_i")
     out = []
     for c in columns:
-        pv, pb, nv, nb = (F.col(f"_{p}_{c}") for p in ("pv", "pb", "nv", "nb"))
-        interp = pv + (nv - pv) / (nb - pb) * (F.col("bucket") - pb)
-        filled = (F.when(F.col(c).isNotNull(), F.col(c))
-                  .when(pb.isNotNull() & nb.isNotNull(), interp)
-                  .when(pb.isNotNull(), pv))
-        out.append(filled.alias(c))
-    return known.select(key, "bucket", bucket_start("bucket", minutes).alias("ts"), *out)
+        own, prev, nxt = (F.col(f"{p}_{c}") for p in ("", "_prev", "_next"))
+        interp = (prev["value"] + (nxt["value"] - prev["value"]) / (nxt["bucket"] - prev["bucket"])
+                  * (bucket - prev["bucket"]))
+        out.append(F.when((F.col("_i") == 0) & own.isNotNull(), own["value"])
+                   .when(prev.isNotNull() & nxt.isNotNull(), interp).otherwise(prev["value"]).alias(c))
+    return steps.select(key, bucket.alias("bucket"), bucket_start(bucket, minutes).alias("ts"), *out,
+                        "_span.last_bucket", "_span.complete_from")
 
 
 def lag_one(grid: DataFrame, keys: Sequence[str] = ("namespace", "query"),
