@@ -32,3 +32,11 @@ def test_columns_are_filled_across_blocks_and_in_many_tasks(spark):
         assert np.allclose(got[c], expected, equal_nan=True)
     assert set(got.complete_from - got.bucket[0]) == {4_997} and set(got.last_bucket) == {got.bucket.max()}
     assert got.task.nunique() > 1
+
+
+def test_windows_of_one_series_are_made_in_many_tasks(spark):
+    rows = spark.range(-5_000, 30_000).select(F.lit("x").alias("namespace"), F.col("id").alias("bucket"), F.col("id").alias("ts"), "id")
+    got = _with_tasks(spark, grid.windows(rows, ["namespace"], "bucket", "id", "id"))
+    assert sorted(got.origin_ts) == list(range(-4_989, 29_994))
+    assert all(list(x) + list(y) == list(range(t - 11, t + 7)) for t, x, y in zip(got.origin_ts, got.x, got.y))
+    assert got.task.nunique() > 1

@@ -5,7 +5,7 @@ Raw samples are first reduced to one row per series and bucket with a
 partial hash aggregate. Every per-series window in this module runs on that
 grid, where a series holds at most (time span / bucket width) rows however
 many raw samples arrive, so a busy series never concentrates raw data in one
-task. Windows that share the same series partitioning reuse one exchange.
+task. Multivariate filling and sliding windows also cut long series into blocks.
 """
 
 from __future__ import annotations
@@ -175,16 +175,22 @@ def windows(rows: DataFrame, keys: Sequence[str], order: str, x_col: str, y_col:
 
     Sample j takes ``x_col`` of rows j .. j+input_width-1 and ``y_col`` of
     rows j+y_offset .. j+y_offset+horizon-1; ``origin_ts`` is ``ts_col`` of
-    row j+origin_offset. Only complete samples are kept. The arrays are built
-    from ``lead`` offsets of one window, so each row is read once per frame.
+    row j+origin_offset. Only complete samples are kept. ``order`` numbers the
+    rows of a partition without gaps, as the buckets of a filled grid do: the
+    rows are dealt to blocks, each with the few rows that follow it, so a long
+    series is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
-    last = max(input_width - 1, y_offset + horizon - 1)
+    last = max(input_width - 1, y_offset + horizon - 1, origin_offset)
+    block = _block(order)
+    near_start = F.col(order) - block * BLOCK_ROWS < last
+    dealt = rows.select(*keys, *dict.fromkeys([order, ts_col, x_col, y_col]),
+                        F.explode(F.when(near_start, F.array(block - 1, block)).otherwise(F.array(block))).alias("_block"))
+    w = Window.partitionBy(*keys, "_block").orderBy(order)
     x = F.array(*[F.lead(x_col, i).over(w) for i in range(input_width)])
     y = F.array(*[F.lead(y_col, y_offset + i).over(w) for i in range(horizon)])
-    return (rows.select(*keys, F.lead(ts_col, origin_offset).over(w).alias("origin_ts"),
-                        x.alias("x"), y.alias("y"),
-                        F.lead(F.lit(1), last).over(w).isNotNull().alias("_complete"))
+    return (dealt.select(*keys, F.lead(ts_col, origin_offset).over(w).alias("origin_ts"),
+                         x.alias("x"), y.alias("y"),
+                         (F.lead(F.lit(1), last).over(w).isNotNull() & (block == F.col("_block"))).alias("_complete"))
             .where("_complete").drop("_complete"))
 
 

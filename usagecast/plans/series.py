@@ -3,11 +3,12 @@ windows, scalers and the last-value yardstick."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagecast.constants import MODELLED_METRICS, WIDE_COLUMNS
-from usagecast.functions.expressions import smape_term, weekday_monday0, whole_second
+from usagecast.constants import (BUCKET_MINUTES, HORIZON, INPUT_WIDTH, MODELLED_METRICS, TRAIN_FRACTION, VAL_FRACTION,
+                                 WIDE_COLUMNS)
+from usagecast.functions.expressions import bucket_index, smape_term, split_label, weekday_monday0, whole_second
 from usagecast.operators import grid, scaling
 from usagecast.operators.sequence import lag_rows, sequence_rows
 from usagecast.plans import common
@@ -305,29 +306,42 @@ def gap_fill_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_filled(spark, data_dir).select("namespace", "ts", *WIDE)
 
 
+#: Columns that place a bucket in the complete part of its namespace's grid.
+SPAN = ["complete_from", "last_bucket"]
+
+
+def _vector_windows(wide: DataFrame, **widths) -> DataFrame:
+    """Windows over the metric vectors of buckets that have all metrics."""
+    vectors = wide.where(F.col("bucket") >= F.col("complete_from")).select(
+        "namespace", *SPAN, "bucket", "ts", F.array(*WIDE).alias("vector"))
+    return grid.windows(vectors, ["namespace", *SPAN], "bucket", "vector", "vector", **widths)
+
+
+def _split_of(bucket) -> Column:
+    """The 70/20/10 label of a bucket whose vector and previous vector are complete."""
+    return split_label(bucket - F.col("complete_from") - 1, F.col("last_bucket") - F.col("complete_from"),
+                       TRAIN_FRACTION, VAL_FRACTION)
+
+
 def multivariate_rows(wide: DataFrame) -> DataFrame:
     """Pair each bucket's metric vector (target) with the previous bucket's
     (input); drop the first bucket and rows with a NULL in either vector;
     label the rest by the 70/20/10 split."""
-    w = Window.partitionBy("namespace").orderBy("bucket")
-    paired = wide.select(
-        "namespace", "bucket", "ts",
-        F.array(*[F.lag(c).over(w) for c in WIDE]).alias("inp"),
-        F.array(*[F.col(c) for c in WIDE]).alias("tgt"),
-        F.row_number().over(w).alias("_rn"))
-    complete = F.lit(True)
-    for i in range(len(WIDE)):
-        complete = complete & F.col("inp")[i].isNotNull() & F.col("tgt")[i].isNotNull()
-    rows = paired.where((F.col("_rn") > 1) & complete).drop("_rn")
-    return grid.chrono_split(rows, ["namespace"])
+    pairs = _vector_windows(wide, input_width=1, horizon=1, y_offset=1, origin_offset=1)
+    bucket = bucket_index("origin_ts", BUCKET_MINUTES)
+    return pairs.select("namespace", bucket.alias("bucket"), F.col("origin_ts").alias("ts"), F.col("x")[0].alias("inp"),
+                        F.col("y")[0].alias("tgt"), _split_of(bucket).alias("split"))
 
 
 def split_windows_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-metric samples windowed inside each split of each namespace:
     inputs of rows j..j+11, targets of rows j+12..j+17."""
-    rows = multivariate_rows(_wide_filled(spark, data_dir))
-    return grid.windows(rows, ["namespace", "split"], "bucket", "inp", "tgt").select(
-        "namespace", "split", "origin_ts", "x", "y")
+    # A row's input is the vector one bucket earlier, so the targets begin 13 buckets after the first input.
+    samples = _vector_windows(_wide_filled(spark, data_dir), y_offset=INPUT_WIDTH + 1, origin_offset=INPUT_WIDTH)
+    first = bucket_index("origin_ts", BUCKET_MINUTES) - (INPUT_WIDTH - 1)
+    split = _split_of(first)
+    return samples.where(split == _split_of(first + INPUT_WIDTH + HORIZON - 1)).select(
+        "namespace", split.alias("split"), "origin_ts", "x", "y")
 
 
 def _raw_sequenced(spark: SparkSession, data_dir: str, max_lag: int,
