@@ -39,8 +39,13 @@ def test_global_models_and_unseen_namespaces(spark, telemetry):
     store = common.store_path(spark, telemetry, "models")
     before = sorted(load_models(spark, store, "global_lstm").collect(), key=str)
     unseen = global_models.score_unseen_namespaces(spark, telemetry).collect()
-    assert {(r.query, r.namespace): r.windows for r in unseen} == {
-        (m, f"ns-{n}"): 230 - 3 * n - 18 for m in METRICS for n in (20, 21, 22)}
+    series = {(m, f"ns-{n}"): 230 - 3 * n - 18 for m in METRICS for n in (20, 21, 22)}
+    covered = {(q, n): [k for k in series if q in (k[0], "ALL") and n in (k[1], "ALL")]
+               for q in (*METRICS, "ALL") for n in ("ns-20", "ns-21", "ns-22", "ALL")}
+    assert len(unseen) == len(covered)
+    assert {(r.query, r.namespace): r.windows for r in unseen} == {k: sum(map(series.get, v)) for k, v in covered.items()}
+    found = {(r.query, r.namespace): (r.smape, r.r2) for r in unseen}
+    assert all(np.allclose(found[k], np.mean([found[c] for c in v], axis=0)) for k, v in covered.items())
     assert sorted(load_models(spark, store, "global_lstm").collect(), key=str) == before and len(before) == 3
     summary = spark.read.parquet(common.store_path(spark, telemetry, "unseen_score_file"))
     assert summary.where("namespace = 'ALL' and query = 'ALL'").count() == 1
@@ -64,3 +69,16 @@ def test_namespace_forecasts_stand_beside_actual_values(spark, telemetry):
     cpu = got[(got.namespace == "ns-00") & (got["query"] == METRICS[1])]
     i = (cpu.target_ts - START).dt.total_seconds() / 300
     assert i.min() == 13 and np.allclose(cpu.actual, 60 + 20 * np.sin(i / 9))
+
+
+def test_averaged_weights_do_not_depend_on_how_many_shards_are_added_at_once(spark, telemetry, monkeypatch):
+    monkeypatch.setattr(global_models, "SHARD_SAMPLES", 300)
+    samples = global_models.scaled_pool(spark, telemetry, pooled.DEFAULT_SEED)
+    shards = global_models.stored_shards(samples, common.store_path(spark, telemetry, "small_shards"))
+    assert shards.count() > 12
+    weights = []
+    for together in (3, 1000):
+        monkeypatch.setattr(global_models, "SHARDS_ADDED", together)
+        fitted, _ = global_models.fit_global(shards, 21, (4, 4), 2, 1)
+        weights.append(np.concatenate([global_models._flat(fitted[m][0]) for m in METRICS]))
+    assert np.allclose(*weights, rtol=1e-5, atol=1e-6)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagecast.constants import HORIZON, INPUT_WIDTH, MODELLED_METRICS, UNKNOWN_LABEL
+from usagecast.constants import ALL, HORIZON, INPUT_WIDTH, MODELLED_METRICS, UNKNOWN_LABEL
 from usagecast.learners import lstm
 from usagecast.operators import grid, pooling, scoring
 from usagecast.plans import common, pooled
@@ -35,6 +35,11 @@ SHARD_SAMPLES = 10_000
 LOCAL_EPOCHS = 2
 #: Weights that are added up together.
 PART = 1 << 14
+#: Shards whose weights one task adds up before the sums are added in turn.
+SHARDS_ADDED = 64
+SUMS = "query string, part int, shard int, samples long, totals array<double>"
+#: Windows forecast at once.
+FORECAST_WINDOWS = 1024
 FORECASTS = "query string, namespace string, step int, actual double, predicted double, y_scale double"
 
 
@@ -95,7 +100,7 @@ def _round(shards: DataFrame, models: dict, number: int) -> dict:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 cfg, params, lr = shared.value[row["query"]]
                 (x, y, ids), (xv, yv, idv) = _unpacked(row["train"]), _unpacked(row["val"])
                 error = float(np.sum((lstm.predict(params, cfg, xv, idv) - yv) ** 2, dtype=float))
@@ -111,19 +116,20 @@ def _round(shards: DataFrame, models: dict, number: int) -> dict:
                      pa.array([row["shard"]] * len(parts), pa.int32()), pa.array([yv.size, *[len(x)] * (len(parts) - 1)]),
                      pa.array(parts, pa.list_(pa.float64()))], names=["query", "part", "shard", "samples", "totals"])
 
-    def average(table: pa.Table) -> pa.Table:
+    def add_up(table: pa.Table) -> pa.Table:
         table = table.sort_by("shard")
         total = sum(np.array(v.values) for v in table.column("totals"))
         samples = sum(table.column("samples").to_pylist())
-        return table.slice(0, 1).select(["query", "part"]).append_column("means", pa.array([total / samples if samples else total * np.nan]))
+        return table.slice(0, 1).select(["query", "part", "shard"]).append_column(
+            "samples", pa.array([samples])).append_column("totals", pa.array([total]))
 
-    found = (shards.where(F.col("query").isin(list(models)))
-             .mapInArrow(train, "query string, part int, shard int, samples long, totals array<double>")
-             .groupBy("query", "part").applyInArrow(average, "query string, part int, means array<double>"))
+    found = (shards.where(F.col("query").isin(list(models))).mapInArrow(train, SUMS)
+             .groupBy("query", "part", F.floor(F.col("shard") / SHARDS_ADDED)).applyInArrow(add_up, SUMS)
+             .groupBy("query", "part").applyInArrow(add_up, SUMS))
     means: dict[str, dict] = {}
     for row in found.collect():  # the weights of at most three networks
-        means.setdefault(row["query"], {})[row["part"]] = row["means"]
-    return {q: (lstm.single_precision(_shaped(np.concatenate([parts[k] for k in range(1, len(parts))]), models[q][1])), parts[0][0])
+        means.setdefault(row["query"], {})[row["part"]] = np.array(row["totals"]) / (row["samples"] or np.nan)
+    return {q: (lstm.single_precision(_shaped(np.concatenate([parts[k] for k in range(1, len(parts))]), models[q][1])), float(parts[0][0]))
             for q, parts in means.items()}
 
 
@@ -169,7 +175,7 @@ def _forecasts(samples: DataFrame, models: DataFrame) -> DataFrame:
                 params, cfg, _ = loaded[query]
                 x, _, ids = _arrays(part)
                 mean, scale, actual = (np.stack(part[c].to_numpy()) for c in ("y_mean", "y_scale", "y"))
-                predicted = lstm.predict(params, cfg, x, ids) * scale + mean
+                predicted = lstm.predict(params, cfg, x, ids, FORECAST_WINDOWS) * scale + mean
                 yield pd.DataFrame({"query": query, "namespace": np.repeat(part["namespace"].to_numpy(), HORIZON),
                                     "step": np.tile(np.arange(1, HORIZON + 1), len(part)), "actual": actual.ravel(),
                                     "predicted": predicted.ravel(), "y_scale": scale.ravel()})
@@ -215,10 +221,21 @@ def train_global_models(spark: SparkSession, data_dir: str, units: tuple = (16,
     return scores
 
 
+def with_summaries(detail: DataFrame) -> DataFrame:
+    """Scores per series, per metric, per namespace and overall.
+
+    Summary rows name what they cover ``ALL`` and hold plain means and the sum of the windows.
+    """
+    means = detail.groupingSets([["query"], ["namespace"], []], "query", "namespace").agg(
+        F.sum("windows").alias("windows"), F.avg("smape").alias("smape"), F.avg("r2").alias("r2"))
+    return detail.unionByName(means.fillna(ALL, ["query", "namespace"]))
+
+
 def score_unseen_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored global models on the five namespaces left out of
-    training, each read as the unknown label and scaled by its own samples.
-    Models are trained first where none are stored."""
+    training, each read as the unknown label and scaled by its own samples,
+    with summary rows. A namespace named like those gets no rows. Models are
+    trained first where none are stored."""
     store = common.store_path(spark, data_dir, "models")
     if not path_exists(spark, f"{store}/family={FAMILY}"):
         train_global_models(spark, data_dir)
@@ -228,7 +245,7 @@ def score_unseen_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = models.select("query", F.get_json_object("state", f"$.vocabulary['{UNKNOWN_LABEL}']").cast("int").alias("namespace_id"))
     keys = ["query", "namespace"]
     scaled = pooling.apply_positional_scale(windows, pooling.position_stats(windows, keys), keys).join(unknown, "query")
-    scores = common.write_table(_scores(_forecasts(scaled, models), "windows").drop("mae_scaled"),
+    scores = common.write_table(_scores(_forecasts(scaled, models), "windows").drop("mae_scaled").where(scoring.not_all("namespace")),
                                 common.store_path(spark, data_dir, "unseen_scores"))
     _write_score_file(scores, "zero_shot", F.lit(None).cast("double"), common.store_path(spark, data_dir, "unseen_score_file"))
-    return scores
+    return with_summaries(scores)
