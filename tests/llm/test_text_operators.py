@@ -76,6 +76,24 @@ def test_near_duplicates_among_texts_that_are_almost_similar_enough(spark):
     assert found == {i: i - i % 2 if i < 80 or i > 397 else i for i in range(400)}
 
 
+def test_near_duplicates_compare_few_texts_of_a_crowded_group(spark, monkeypatch):
+    # Made-up texts: 300 near copies of one text, and 40 that share two more changes and are 0.76 similar to it at most.
+    def text(i):
+        words = [f"w{k}" for k in range(150)]
+        for k in range(3 if i >= 300 else 2 if i else 0):
+            words[10 + 40 * k + 4 * ((i // 9, i, i // 9 + i)[k] % 9)] = f"own{i}-{k}"
+        if i >= 300:
+            words[4], words[140] = "both", "changed"
+        return " ".join(words)
+
+    compared, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(340)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_groups(docs, width=4).collect()}
+    assert found == {i: i if i >= 300 else 0 for i in range(340)}
+    assert sum(compared[1:]) <= 8 * 340
+
+
 def test_encoding_equals_the_library(odd, empty):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILE_NAME))
     rows, name = chunk_encoding.encode_documents(odd, tokenizer_text())

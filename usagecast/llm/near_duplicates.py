@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagecast.llm import texts as tx
@@ -142,11 +142,8 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, wo
     or when other pairs link the same two texts.
     """
     rows = members.join(groups, "id", "left").select("id", "size", "key", F.coalesce("component", "id").alias("component"))
-    buckets = (rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main")).where("total > main.n")
-               .select("key", F.col("main.component").alias("main"), (F.col("total") - F.col("main.n") > STRAYS).alias("crowded")))
-    rows = work.store(rows.join(buckets, "key").withColumn("stray", F.col("component") != F.col("main")).drop("main"), "mixed")
-    few, crowded = rows.where("not crowded"), rows.where("crowded")
+    rows = work.store(_mixed(rows, "key"), "mixed")
+    few, crowded = rows.where(F.col("strays") <= STRAYS), rows.where(F.col("strays") > STRAYS)
     pairs = _across(few.where("stray"), few, "key", F.least("x.size", "y.size"), similarity).select("a", "b").distinct()
     if crowded.isEmpty():
         return pairs
@@ -174,17 +171,29 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, wo
     most = F.col("shared") + F.least(F.coalesce("common_a", F.lit(0)), F.coalesce("common_b", F.lit(0)))
     alike = alike.where(most * (1 + similarity) >= similarity * F.col("total") - 1e-6).select("a", "b")
 
-    # Texts that share common shingles only: of all with one set of common
-    # shingles, the one with the fewest others is linked to whatever any is.
-    likely = crowded.join(common, "id").where(F.col("common") >= similarity * F.col("size") - 1e-6)
-    best = likely.groupBy("key", "set1", "set2").agg(F.min(F.struct(
-        F.col("size") - F.col("common"), *map(F.col, ("id", "size", "component", "common", "stray")))).alias("best")).select("key", "best.*")
-    bound = F.least("x.common", "y.common")
-    for left, right in ((likely.where("stray"), best), (likely.where("not stray"), best.where("stray"))):
-        alike = alike.union(_across(left, right, "key", bound, similarity).select("a", "b"))
+    # Texts that share common shingles only: with the rarest first, similar texts share one so early that
+    # enough follow it in both. Of all texts with one set of common shingles, the one with the fewest others
+    # is linked to whatever any is.
+    likely = searched.join(common, "id").where(F.col("common") >= similarity * F.col("size") - 1e-6)
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "shingle"))
+    early = (shingles.where(F.col("n") > COMMON).select("id", "shingle", "n").join(likely, "id").withColumn("rest", rest)
+             .where(F.col("rest") >= similarity * F.col("size") - 1e-6))
+    early = work.store(_mixed(early.select("id", "size", "component", "set1", "set2", "shingle", "rest"), "shingle"), "early")
+    best = early.groupBy("shingle", "set1", "set2").agg(F.min(F.struct("size", "id", "component", "rest", "stray")).alias("best"))
+    best, bound = best.select("shingle", "best.*"), F.least("x.rest", "y.rest")
+    for left, right in ((early.where("stray"), best), (early.where("not stray"), best.where("stray"))):
+        alike = alike.union(_across(left, right, "shingle", bound, similarity).select("a", "b"))
     return pairs.union(alike).distinct()
 
 
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in several groups; `stray` marks those outside its largest group, `strays` counts them."""
+    groups = (rows.groupBy(key, "component").agg(F.count("*").alias("n")).groupBy(key)
+              .agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main")).where("total > main.n")
+              .select(key, F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("strays")))
+    return rows.join(groups, key).withColumn("stray", F.col("component") != F.col("main")).drop("main")
+
+
 def _across(x: DataFrame, y: DataFrame, key: str, shared: F.Column, similarity: float) -> DataFrame:
     """Pairs of different groups with equal `key` that can be similar when they share `shared` shingles."""
     total = F.col("x.size") + F.col("y.size")
