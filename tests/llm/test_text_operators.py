@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from usagecast.llm import (chunk_encoding, decontamination, entropy_coding, near_duplicates, page_text,
-                           quality_rules, token_files, tool_calls)
+                           quality_rules, token_files, tokenizer, tool_calls)
 from usagecast.llm.storage import Workspace
 from usagecast.llm.tokenizer import FILE_NAME, tokenizer_text
 
@@ -114,6 +114,18 @@ def test_latin_letters_encode_like_the_library():
     assert encoder.encode([w.encode() for w in words]) == encoder.library_ids(words)
 
 
+def test_capitals_and_punctuation_need_no_new_encoding(monkeypatch):
+    encoder = tokenizer.WordEncoder(tokenizer_text())
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.extend(words) or learn(words))
+    # Made-up texts; in the last ones, an accent joins the small letter only, and added tokens stand inside words.
+    texts = ["Wort wort, WORT.", "wort. Wort, , .", "H\u0331a h\u0331a", "a<|endoftext|>b", "A<|ENDOFTEXT|>", ""]
+    assert encoder.encode([x.encode() for x in texts[:1]]) == encoder.library_ids(texts[:1])
+    assert encoder.encode([x.encode() for x in texts[1:2]]) == encoder.library_ids(texts[1:2])
+    assert sorted(learned) == [b",", b".", b"wort"]
+    assert encoder.encode([x.encode() for x in texts]) == encoder.library_ids(texts)
+
+
 def test_token_files_round_trip(spark, odd):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILE_NAME))
     path, start = Workspace(spark).path, 0

@@ -42,6 +42,8 @@ class FrequencyTable:
         self.frequency = scaled.astype(np.uint64)
         self.start = np.append(0, np.cumsum(scaled)[:-1]).astype(np.uint64)[:len(scaled)]
         self.slot = np.repeat(np.arange(len(scaled), dtype=np.int32), scaled)
+        self.place = np.zeros(int(self.symbols.max(initial=0)) + 1, np.int32)
+        self.place[self.symbols] = np.arange(len(scaled))
 
 
 def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
@@ -49,7 +51,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     n = len(ids)
     steps = -(-n // LANES)
     index = np.zeros(steps * LANES, np.int64)
-    index[:n] = np.searchsorted(table.symbols, ids)
+    index[:n] = table.place[ids]
     index = index.reshape(steps, LANES)
     state = np.full(LANES, _LOW)
     words, length, checkpoints = [], 0, []

@@ -24,15 +24,18 @@ from usagecast.llm.tokenizer import shared_encoder, tokenizer_text
 #: Ids after which a block is closed; a longer document forms its own block.
 BLOCK_IDS = 1 << 20
 END_ID = 2
-#: Distinct words that a worker remembers; it holds little else.
+#: Distinct pieces of words that a worker remembers; it holds little else.
 CACHE_WORDS = 300_000
-_RAW = "segment int, block int, n_ids long, doc_ids array<long>, lengths array<long>, {} binary"
+_RAW = "segment int, block int, n_ids long, doc_ids array<long>, lengths array<long>, {}"
 
 
 def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Ids of consecutive documents, gathered into blocks of plain integers."""
+    """Ids of consecutive documents, gathered into blocks of plain integers.
+
+    `tokens` lists the distinct ids of a block and `counts` how often each occurs.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = _RAW.format("ids")
+    schema = _RAW.format("tokens array<long>, counts array<long>, ids binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, segment = shared_encoder(shared.value, CACHE_WORDS), TaskContext.get().partitionId()
@@ -41,10 +44,13 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
         def row() -> pa.RecordBatch:
             lengths = [len(x) // 4 for x in ids_in]
-            values = [[segment], [block], [sum(lengths)], [docs_in], [lengths], [b"".join(ids_in)]]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)],
-                                              names=["segment", "block", "n_ids", "doc_ids", "lengths", "ids"])
+            ids, longs = b"".join(ids_in), pa.list_(pa.int64())
+            counts = np.bincount(np.frombuffer(ids, "<u4"))
+            tokens = np.flatnonzero(counts)
+            values = [[segment], [block], [sum(lengths)], [docs_in], [lengths], [tokens], [counts[tokens]], [ids]]
+            types = [pa.int32(), pa.int32(), pa.int64(), longs, longs, longs, longs, pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=[
+                "segment", "block", "n_ids", "doc_ids", "lengths", "tokens", "counts", "ids"])
 
         for part, texts in tx.slices(batches):
             data, edge = texts.data.tobytes(), texts.offsets.tolist()
@@ -65,18 +71,8 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 def _token_counts(blocks: DataFrame) -> DataFrame:
     """How often each token id occurs in all blocks."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[:len(found)] += found
-        token = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(total[token])], names=["token", "n"])
-
-    return blocks.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    each = blocks.select(F.explode(F.arrays_zip("tokens", "counts")).alias("x"))
+    return each.groupBy(F.col("x.tokens").alias("token")).agg(F.sum("x.counts").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -102,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([payload], pa.binary())],
                                                  names=[*part.schema.names[:-1], "payload"])
 
-    blocks.mapInArrow(run, _RAW.format("payload")).write.parquet(f"{path}/blocks")
+    blocks.drop("tokens", "counts").mapInArrow(run, _RAW.format("payload binary")).write.parquet(f"{path}/blocks")
     work.drop("ids")
 
 
