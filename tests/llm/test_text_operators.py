@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from usagecast.llm import (chunk_encoding, decontamination, entropy_coding, near_duplicates, page_text,
                            quality_rules, token_files, tokenizer, tool_calls)
+from usagecast.llm import texts as texts_module
 from usagecast.llm.storage import Workspace
 from usagecast.llm.tokenizer import FILE_NAME, tokenizer_text
 
@@ -42,6 +44,15 @@ def split(text):
     return re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
+def test_measuring_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([numbered(0, 500)] * 1600)], names=["text"])
+    tracemalloc.start()
+    measured = sum(len(quality_rules.text_measures(texts)[0]) for _, texts in texts_module.slices(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert measured == 1600 and peak < 25 << 20
+
+
 def test_near_duplicates_equal_brute_force(odd, empty):
     sets = {}
     for row in odd.collect():
