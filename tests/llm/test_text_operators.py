@@ -137,6 +137,24 @@ def test_capitals_and_punctuation_need_no_new_encoding(monkeypatch):
     assert encoder.encode([x.encode() for x in texts]) == encoder.library_ids(texts)
 
 
+def test_texts_handled_together_look_each_piece_up_once():
+    looked_up = []
+
+    class Remembered(dict):
+        def get(self, piece, default=None):
+            looked_up.append(piece)
+            return super().get(piece, default)
+
+    encoder, library = tokenizer.WordEncoder(tokenizer_text()), Tokenizer.from_str(tokenizer_text())
+    encoder._pieces = Remembered()
+    # Made-up texts: some end or start with punctuation, or have no words.
+    texts = ["Over and over, and over. " * 50, "", "over", ".and,", " \n", "AND\u00a0over\x1cand"]
+    expected = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode([t.encode() for t in texts]) == expected
+    assert b"over" in looked_up and len(looked_up) == len(set(looked_up))
+    assert encoder.encode([b"", b" "]) == [b"", b""] and encoder.encode([]) == []
+
+
 def test_token_files_round_trip(spark, odd):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILE_NAME))
     path, start = Workspace(spark).path, 0

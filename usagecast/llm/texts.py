@@ -76,13 +76,14 @@ def of_column(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Consecutive rows, at most SLICE_ROWS, with at most SLICE_BYTES of text or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Consecutive rows, at most SLICE_ROWS, with at most `size` bytes of text or one row."""
     for batch in batches:
         offsets = of_column(batch.column(column)).offsets
         row = 0
         while row < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
             end = min(max(end, row + 1), row + SLICE_ROWS, batch.num_rows)
             part = batch.slice(row, end - row)
             yield part, of_column(part.column(column))

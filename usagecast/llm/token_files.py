@@ -26,6 +26,8 @@ BLOCK_IDS = 1 << 20
 END_ID = 2
 #: Distinct pieces of words that a worker remembers; it holds little else.
 CACHE_WORDS = 300_000
+#: Bytes of text encoded together: the more, the fewer pieces are looked up again.
+ENCODE_BYTES = 1 << 20
 _RAW = "segment int, block int, n_ids long, doc_ids array<long>, lengths array<long>, {}"
 
 
@@ -52,7 +54,7 @@ def _token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=[
                 "segment", "block", "n_ids", "doc_ids", "lengths", "tokens", "counts", "ids"])
 
-        for part, texts in tx.slices(batches):
+        for part, texts in tx.slices(batches, size=ENCODE_BYTES):
             data, edge = texts.data.tobytes(), texts.offsets.tolist()
             encoded = encoder.encode([data[a:b] for a, b in zip(edge, edge[1:])])
             for doc, ids in zip(part.column("doc_id").to_pylist(), encoded):
